@@ -139,10 +139,15 @@ def merge_partial_rows(landing: DataFrame) -> DataFrame:
                           [F.col("page_no"), F.col("pos"), F.col("page_id")])
 
 
+def stage_landing(landing: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Merged and typed staged listings from landing rows."""
+    merged = merge_partial_rows(landing)
+    return merged.select("batch_date", *typed_listing(run_date_of(run_ts))).select(*STAGED_COLUMNS)
+
+
 def stage_auctions(pages: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Merged and typed staged listings, reused by all five inserts."""
-    merged = merge_partial_rows(landing_rows(pages))
-    return merged.select("batch_date", *typed_listing(run_date_of(run_ts))).select(*STAGED_COLUMNS)
+    return stage_landing(landing_rows(pages), run_ts)
 
 
 def auction_typed_projection(pages: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -189,6 +194,16 @@ def merge_text_archive(archive: DataFrame, landing: DataFrame) -> DataFrame:
     return keep_first(old.unionByName(new), AUCTION_ARCHIVE_KEY, ["_ord"]).select(*AUCTION_COLUMNS)
 
 
+def dedup_archive(archive: DataFrame) -> DataFrame:
+    """A stored archive with one row per key, the first in stored order."""
+    none = F.lit(None)
+    old = archive.select(
+        *[F.when(F.col(c) != "nan", F.col(c)).alias(c) for c in AUCTION_COLUMNS],
+        _order(0, F.col("_metadata.file_path"), F.col("_metadata.row_index"),
+               none, none, none, none).alias("_ord"))
+    return keep_first(old, AUCTION_ARCHIVE_KEY, ["_ord"]).select(*AUCTION_COLUMNS)
+
+
 def auction_archive_merge(archive: DataFrame, pages: DataFrame) -> DataFrame:
     """The archive after adding a batch of pages; existing rows win."""
     return merge_text_archive(archive, landing_rows(pages))
@@ -221,6 +236,10 @@ def load_auction_makes(staged: DataFrame, car_make: DataFrame, run_ts: dt.dateti
 
 def load_auction_models(staged: DataFrame, car_make: DataFrame, car_model: DataFrame,
                         run_ts: dt.datetime, new_make_rows: DataFrame | None = None) -> DataFrame:
+    """Models the model table lacks; makes include this run's new makes.
+
+    Pass ``new_make_rows`` empty when ``car_make`` already holds them.
+    """
     if new_make_rows is None:
         new_make_rows = load_auction_makes(staged, car_make, run_ts)
     makes = with_new_rows(car_make, new_make_rows)

@@ -88,16 +88,20 @@ def dedup_landing(landing: DataFrame) -> DataFrame:
     return landing.groupBy(*LANDING_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
 
 
-def archive_rows(pages: DataFrame, dealers: DataFrame | None = None) -> DataFrame:
+ARCHIVE_COLUMNS = ["dealer_id", "date", *VEHICLE_INFO_KEYS, *CONTACT_SUMMARY_KEYS]
+
+
+def archive_rows(flat: DataFrame) -> DataFrame:
     """Flattened rows with the dealer, cleaned for the text archive."""
-    flat = vehicle_report_flatten(pages, keep=("dealer_id", "date"))
-    cleaned = clean_text(flat, DELIMITER, VEHICLE_INFO_KEYS + CONTACT_SUMMARY_KEYS)
+    cleaned = clean_text(flat.select(*ARCHIVE_COLUMNS), DELIMITER,
+                         VEHICLE_INFO_KEYS + CONTACT_SUMMARY_KEYS)
     return cleaned.withColumn("date", F.date_format("date", "yyyy-MM-dd HH:mm:ss"))
 
 
 def report_archive_merge(pages: DataFrame) -> DataFrame:
     """Each distinct report row once per dealer, comparing every column."""
-    return archive_rows(pages).dropDuplicates()
+    flat = vehicle_report_flatten(pages, keep=("dealer_id", "date"))
+    return archive_rows(flat).dropDuplicates()
 
 
 # --- warehouse loads --------------------------------------------------------

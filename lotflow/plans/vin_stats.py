@@ -33,14 +33,17 @@ def scan_with_batch(pages: DataFrame, dealers: DataFrame) -> DataFrame:
     return vin_stats_scan(pages).join(dealer_order(dealers, "vin_stats"), "dealer_id", "left")
 
 
-def dealer_first_batch_wins(pages: DataFrame, dealers: DataFrame) -> DataFrame:
+def first_batch_rows(scanned: DataFrame) -> DataFrame:
     """Rows of the earliest (date, dealer_ord) batch for each (vin, date);
     rows without a VIN all stay."""
-    rows = scan_with_batch(pages, dealers)
-    return first_batch_wins(rows, ["vin", "date"], ["date", "dealer_ord"],
+    return first_batch_wins(scanned, ["vin", "date"], ["date", "dealer_ord"],
                             skip_null=F.col("vin").isNull())
 
 
+def dealer_first_batch_wins(pages: DataFrame, dealers: DataFrame) -> DataFrame:
+    return first_batch_rows(scan_with_batch(pages, dealers))
+
+
 def landing_rows(scanned: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Scanned rows shaped as the landing table, keeping ``page_id``/``pos``."""
     renamed = rename_columns(scanned.drop("fields"), VIEW_RENAMES)
@@ -69,24 +72,32 @@ def typed_views(landing: DataFrame) -> DataFrame:
         F.col("date_entered").try_cast("timestamp_ntz").alias("date_created"))
 
 
+def new_views(scanned: DataFrame, daily_views: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """New daily views from scanned rows that carry ``dealer_ord``."""
+    candidates = typed_views(landing_rows(first_batch_rows(scanned), run_ts))
+    return anti_join_scoped(candidates, daily_views, ["vin", "date_occurred"], SOURCE)
+
+
 def load_vin_stats_views(pages: DataFrame, dealers: DataFrame, daily_views: DataFrame,
                          run_ts: dt.datetime) -> DataFrame:
     """New daily views, blocked only by rows of the same source for that VIN and day."""
-    winners = dealer_first_batch_wins(pages, dealers)
-    candidates = typed_views(landing_rows(winners, run_ts))
-    return anti_join_scoped(candidates, daily_views, ["vin", "date_occurred"], SOURCE)
+    return new_views(scan_with_batch(pages, dealers), daily_views, run_ts)
 
 
-def archive_rows(pages: DataFrame) -> DataFrame:
+def archive_rows(scanned: DataFrame) -> DataFrame:
     """Scanned rows cleaned for the text archive, with the dealer."""
-    scanned = vin_stats_scan(pages)
     cleaned = clean_text(scanned, DELIMITER, ["vin", "vdps", "srps"])
     return cleaned.withColumn("fields", clean_map_values(F.col("fields"), DELIMITER))
 
 
-def vin_stats_archive_merge(pages: DataFrame) -> DataFrame:
-    """One archived row per dealer, day and VIN: the first one received."""
-    rows = archive_rows(pages).select("dealer_id", "date", "vin", "vdps", "srps", "fields",
+def first_received(scanned: DataFrame) -> DataFrame:
+    """One cleaned row per dealer, day and VIN: the first one received."""
+    rows = archive_rows(scanned).select("dealer_id", "date", "vin", "vdps", "srps", "fields",
                                       "page_id", "pos")
     first = keep_first(rows, ["dealer_id", "date", "vin"], ["page_id", "pos"])
     return first.select("dealer_id", "date", "vin", "vdps", "srps", "fields")
+
+
+def vin_stats_archive_merge(pages: DataFrame) -> DataFrame:
+    """One archived row per dealer, day and VIN: the first one received."""
+    return first_received(vin_stats_scan(pages))

@@ -137,14 +137,12 @@ def accepted_pages(pages: DataFrame, feed: str) -> DataFrame:
     return counted.join(ok_days, DAY_KEY, "left_semi").drop("body_ok")
 
 
-def _elements(pages: DataFrame, feed: str) -> DataFrame:
-    """One row per list element of the accepted pages of ``feed``.
+def explode_elements(pages: DataFrame, feed: str) -> DataFrame:
+    """One row per list element of the given pages (with bodies) of ``feed``.
 
     ``pos`` is the 1-based position in the list; null elements keep a row.
     """
-    chosen = accepted_pages(pages, feed)
-    bodies = pages.filter(F.col("feed") == feed).select("page_id", "body")
-    parsed = bodies.join(chosen, "page_id").select(
+    parsed = pages.select(
         "page_id", "dealer_id", "request_date", "page_no", "fetched_at",
         _list_of(feed, parse_body(feed)).alias("_list"))
     return (parsed.select("*", F.posexplode("_list").alias("pos", "element"))
@@ -152,6 +150,24 @@ def _elements(pages: DataFrame, feed: str) -> DataFrame:
             .withColumn("pos", (F.col("pos") + 1).cast("int")))
 
 
+def _elements(pages: DataFrame, feed: str) -> DataFrame:
+    """Elements of the accepted pages of ``feed``: decisions are made on
+    metadata, then the chosen page ids are joined back to their bodies."""
+    chosen = accepted_pages(pages, feed)
+    bodies = pages.filter(F.col("feed") == feed).select("page_id", "body")
+    return explode_elements(bodies.join(chosen, "page_id"), feed)
+
+
+def page_failure(feed: str) -> Column:
+    """Why one page cannot be used on its own (status, then body), or NULL."""
+    status = F.col("status")
+    body_ok = _list_of(feed, parse_body(feed)).isNotNull()
+    return (F.when(status == 404, F.lit("not_found"))
+            .when(status == 401, F.lit("unauthorized"))
+            .when(status != 200, F.lit("bad_status"))
+            .when(~F.coalesce(body_ok, F.lit(False)), F.lit("bad_body")))
+
+
 # --- auctions ---------------------------------------------------------------
 
 def auction_listings(pages: DataFrame) -> DataFrame:
@@ -212,13 +228,10 @@ def first_images(pages: DataFrame) -> DataFrame:
 
 # --- VIN stats --------------------------------------------------------------
 
-def vin_stats_scan(pages: DataFrame) -> DataFrame:
-    """One row per VIN statistics element of every accepted dealer-day.
-
-    ``fields`` keeps every key the element carries, known or not.
-    """
+def vin_stats_rows(elements: DataFrame) -> DataFrame:
+    """VIN statistics elements as rows; ``fields`` keeps every key, known or not."""
     fields = F.col("element")
-    return _elements(pages, "vin_stats").select(
+    return elements.select(
         "page_id", "dealer_id", F.col("request_date").alias("date"), "pos",
         F.try_element_at(fields, F.lit("vin")).alias("vin"),
         F.try_element_at(fields, F.lit("vdps")).alias("vdps"),
@@ -227,6 +240,11 @@ def vin_stats_scan(pages: DataFrame) -> DataFrame:
         "page_no", "fetched_at")
 
 
+def vin_stats_scan(pages: DataFrame) -> DataFrame:
+    """One row per VIN statistics element of every accepted dealer-day."""
+    return vin_stats_rows(_elements(pages, "vin_stats"))
+
+
 # --- vehicle report ---------------------------------------------------------
 
 def report_entries(pages: DataFrame) -> DataFrame:
