@@ -54,7 +54,7 @@ def open_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     """A fresh warehouse seeded with the given tables; the listing archive is
     stored with one row per key (the first in stored order)."""
     wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
-    seed = {name: table(spark, tables_dir, name) for name in WAREHOUSE_TABLES}
+    seed: dict = {name: f"{tables_dir.rstrip('/')}/{name}.parquet" for name in WAREHOUSE_TABLES}
     seed["auction_archive"] = A.dedup_archive(io.archive_scan(spark, f"{tables_dir}/auction_archive.parquet"))
     wh.seed(seed)
     return wh

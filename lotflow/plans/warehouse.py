@@ -20,7 +20,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,7 +41,11 @@ class StepStopped(RuntimeError):
 
 
 class Table:
-    """A Parquet table whose appends become visible only when committed."""
+    """A Parquet table whose appends become visible only when committed.
+
+    One writer per table is assumed; the commit log is read once per
+    instance and kept in step with this instance's own commits.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  partition_by: list[str] | None = None):
@@ -49,21 +53,25 @@ class Table:
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by or []
+        self._entries: list[dict] | None = None
 
     # -- commit log --------------------------------------------------------
 
     def _log(self) -> list[dict]:
-        try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_commits").collect()
-        except AnalysisException:
-            return []
-        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+        if self._entries is None:
+            try:
+                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_commits").collect()
+            except AnalysisException:
+                rows = []
+            self._entries = sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+        return self._entries
 
     def _record(self, segment: str, folder: str | None, kind: str, rows: int) -> None:
         seq = len(self._log())
-        entry = [(segment, folder, kind, int(rows), dt.datetime.now(dt.UTC).replace(tzinfo=None), seq)]
-        (self.spark.createDataFrame(entry, _LOG_SCHEMA).coalesce(1)
+        entry = (segment, folder, kind, int(rows), dt.datetime.now(dt.UTC).replace(tzinfo=None), seq)
+        (self.spark.createDataFrame([entry], _LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.path}/_commits"))
+        self._entries.append(dict(zip(_LOG_SCHEMA.fieldNames(), entry)))
 
     def committed(self, segment: str) -> dict | None:
         for entry in self._log():
@@ -94,14 +102,21 @@ class Table:
         folders = self._visible_folders(exclude)
         if not folders:
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.path}/{f}" for f in folders]
+        paths = [f if _is_absolute(f) else f"{self.path}/{f}" for f in folders]
         # Each segment folder is its own base, so partition folders such as
         # dealer_id=... below it become the declared (text) column.
         df = self.spark.read.schema(self.schema).parquet(*paths)
         return df.select(*self.schema.fieldNames())
 
     def count(self) -> int:
-        return sum(e["rows"] for e in self._live_entries())
+        """Rows visible now; attached data is counted from its Parquet footers."""
+        total = 0
+        for e in self._live_entries():
+            if e["rows"] >= 0:
+                total += e["rows"]
+            else:
+                total += self.spark.read.schema(self.schema).parquet(e["folder"]).count()
+        return total
 
     def _live_entries(self) -> list[dict]:
         live: list[dict] = []
@@ -116,12 +131,12 @@ class Table:
         folder = f"seg-{_safe(segment)}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path}/{folder}"
         aligned = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        writer = aligned.write.mode("errorifexists")
+        written = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        writer = aligned.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(target)
-        rows = self.spark.read.schema(self.schema).parquet(target).count()
-        return folder, rows
+        return folder, int(written.get["rows"])
 
     def append(self, df: DataFrame, segment: str,
                before_commit: Callable[[], None] | None = None) -> int:
@@ -139,6 +154,15 @@ class Table:
         self._record(segment, folder, "append", rows)
         return rows
 
+    def attach(self, path: str, segment: str) -> int:
+        """Commit existing Parquet data at ``path`` as a segment, without
+        copying it.  The data must never change; the table only reads it."""
+        done = self.committed(segment)
+        if done is not None:
+            return done["rows"]
+        self._record(segment, path, "append", -1)
+        return -1
+
     def replace(self, df: DataFrame, segment: str) -> int:
         """Make ``df`` the whole content of the table."""
         done = self.committed(segment)
@@ -154,6 +178,10 @@ class Table:
             self._record(segment, None, "drop", 0)
 
 
+def _is_absolute(folder: str) -> bool:
+    return folder.startswith("/") or ":" in folder
+
+
 def _safe(segment: str) -> str:
     return "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in segment)
 
@@ -194,8 +222,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
+        if name not in self._tables:
+            self._tables[name] = self._open(name)
+        return self._tables[name]
+
+    def _open(self, name: str) -> Table:
         if name in WAREHOUSE:
             return Table(self.spark, f"{self.root}/{name}", WAREHOUSE[name])
         if name == "auction_archive":
@@ -209,12 +243,19 @@ class Warehouse:
         raise KeyError(name)
 
     def landing(self, name: str, schema: T.StructType) -> Table:
-        return Table(self.spark, f"{self.root}/landing/{name}", schema)
-
-    def seed(self, tables: dict[str, DataFrame]) -> None:
-        """Load initial contents (for example an existing warehouse export)."""
-        for name, df in tables.items():
-            self.table(name).append(df, "seed")
+        key = f"landing/{name}"
+        if key not in self._tables:
+            self._tables[key] = Table(self.spark, f"{self.root}/{key}", schema)
+        return self._tables[key]
+
+    def seed(self, tables: dict[str, DataFrame | str]) -> None:
+        """Initial contents: a DataFrame is written, a path is referenced as is
+        (for example an existing warehouse export that is never modified)."""
+        for name, source in tables.items():
+            if isinstance(source, str):
+                self.table(name).attach(source, "seed")
+            else:
+                self.table(name).append(source, "seed")
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Write intermediate rows under the warehouse and read them back,

@@ -15,18 +15,26 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "lotflow",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Return a session configured for the loads (UTC, AQE, no UI)."""
+                  shuffle_partitions: int | None = None, driver_memory: str = "8g") -> SparkSession:
+    """Return a session configured for the loads (UTC, AQE, no UI).
+
+    Stored responses are long JSON texts, so Parquet is read in batches of
+    1024 rows rather than 4096 to bound the reader's buffers per task.
+    ``driver_memory`` applies to a local master started by this call.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", driver_memory)
     builder = (builder
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false"))
+               .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.sql.parquet.columnarReaderBatchSize", "1024"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
