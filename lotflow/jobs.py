@@ -27,7 +27,7 @@ from lotflow.plans import dimensions as D
 from lotflow.plans.pipelines import auctions_job, vehicle_report_job, vin_stats_job
 from lotflow.plans.warehouse import StepStopped, Warehouse
 from lotflow.schemas import AUCTION_COLUMNS, VIEW_RENAMES
-from lotflow.session import new_work_dir
+from lotflow.session import new_work_dir, stage
 from lotflow.sources import feeds as S
 from lotflow.sources import files as io
 from lotflow.sources import uploads as U
@@ -303,7 +303,8 @@ def archive_counts(spark, d):
 # --- staging and merges -------------------------------------------------------------
 
 def _staged(spark, d):
-    return A.stage_auctions(_pages(spark, d), RUN_TS)
+    """Staged listings written once, since several loads read them."""
+    return stage(A.stage_auctions(_pages(spark, d), RUN_TS), "staged-auctions")
 
 
 def stage_auctions(spark, d):
@@ -425,7 +426,8 @@ def audit_columns(spark, d):
 # --- warehouse loads -------------------------------------------------------------------
 
 def _report_landing(spark, d):
-    return R.landing_with_batch(_pages(spark, d), _dealers(spark, d), RUN_TS)
+    """Report landing rows written once, since several loads read them."""
+    return stage(R.landing_with_batch(_pages(spark, d), _dealers(spark, d), RUN_TS), "report-landing")
 
 
 def load_auction_makes(spark, d):
@@ -443,8 +445,8 @@ def load_auction_models(spark, d):
 
 def _auction_dimensions(spark, d, staged):
     car_make, car_model = table(spark, d, "car_make"), table(spark, d, "car_model")
-    new_makes = A.load_auction_makes(staged, car_make, RUN_TS)
-    new_models = A.load_auction_models(staged, car_make, car_model, RUN_TS, new_makes)
+    new_makes = stage(A.load_auction_makes(staged, car_make, RUN_TS), "new-makes")
+    new_models = stage(A.load_auction_models(staged, car_make, car_model, RUN_TS, new_makes), "new-models")
     return D.with_new_rows(car_make, new_makes), D.with_new_rows(car_model, new_models)
 
 
@@ -488,8 +490,8 @@ def load_report_models(spark, d):
 def load_report_vehicles(spark, d):
     landing = _report_landing(spark, d)
     car_make, car_model = table(spark, d, "car_make"), table(spark, d, "car_model")
-    new_makes = R.load_report_makes(landing, car_make, RUN_TS)
-    new_models = R.load_report_models(landing, car_make, car_model, RUN_TS, new_makes)
+    new_makes = stage(R.load_report_makes(landing, car_make, RUN_TS), "new-makes")
+    new_models = stage(R.load_report_models(landing, car_make, car_model, RUN_TS, new_makes), "new-models")
     return R.load_report_vehicles(landing, D.with_new_rows(car_make, new_makes),
                                   D.with_new_rows(car_model, new_models), table(spark, d, "vehicles"), RUN_TS)
 

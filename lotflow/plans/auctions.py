@@ -72,9 +72,9 @@ def run_date_of(run_ts: dt.datetime) -> dt.date:
     return run_ts.date()
 
 
-def landing_rows(pages: DataFrame) -> DataFrame:
+def landing_rows(pages: DataFrame, meta: DataFrame | None = None) -> DataFrame:
     """Cleaned listing rows with their page position for ordering."""
-    flat = auction_flatten(pages, keep=_ORDER_COLS)
+    flat = auction_flatten(pages, keep=_ORDER_COLS, meta=meta)
     return clean_text(flat, DELIMITER, AUCTION_COLUMNS)
 
 

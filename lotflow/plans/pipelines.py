@@ -23,7 +23,7 @@ from lotflow.plans import vehicle_report as R
 from lotflow.plans import vin_stats as V
 from lotflow.plans.dimensions import model_candidates, new_models
 from lotflow.plans.warehouse import Table, Warehouse
-from lotflow.schemas import AUCTION_ARCHIVE_KEY, AUCTION_COLUMNS, VIEWS_CARGURU_COLUMNS
+from lotflow.schemas import AUCTION_COLUMNS, VIEWS_CARGURU_COLUMNS
 from lotflow.sources.feeds import day_checks, page_meta
 
 # Called with the table name just before each commit; raising there stops
@@ -44,24 +44,24 @@ def _append(table: Table, name: str, segment: str, build: Callable[[], DataFrame
     return table.append(build(), segment, before_commit=(lambda: stop(name)) if stop else None)
 
 
-def _rejects(wh: Warehouse, pages: DataFrame, feed: str, tag: str) -> int:
+def _page_checks(wh: Warehouse, pages: DataFrame, feed: str, tag: str) -> tuple[DataFrame, int]:
+    """Stage the page metadata of ``feed`` once (one small row per page) and
+    quarantine its rejected dealer-days; returns the metadata and the count."""
+    meta = wh.stage(page_meta(pages, [feed]), f"{tag}-{feed}-pages")
     table = wh.table("rejected_days")
-    segment = f"{tag}-{feed}-rejects"
-    return _append(table, "rejected_days", segment,
-                   lambda: day_checks(page_meta(pages, [feed])).filter(~F.col("accepted")), None)
-
-
-def landing_schema(df: DataFrame):
-    return df.schema
+    rejected = _append(table, "rejected_days", f"{tag}-{feed}-rejects",
+                       lambda: day_checks(meta).filter(~F.col("accepted")), None)
+    return meta, rejected
 
 
 def auctions_job(wh: Warehouse, pages: DataFrame, run_ts: dt.datetime,
                  stop: StopHook | None = None) -> dict[str, int]:
     """Stored auction pages to the archive, the landing table and five tables."""
     tag = _tag(run_ts)
-    counts = {"rejected_days": _rejects(wh, pages, "auctions", tag)}
+    meta, rejected = _page_checks(wh, pages, "auctions", tag)
+    counts = {"rejected_days": rejected}
 
-    landing = wh.stage(A.landing_rows(pages), f"{tag}-auction-landing")
+    landing = wh.stage(A.landing_rows(pages, meta), f"{tag}-auction-landing")
     landing_table = wh.landing("auctions", landing.select("page_id", "pos", *AUCTION_COLUMNS).schema)
     counts["landing_auctions"] = landing_table.replace(
         landing.select("page_id", "pos", *AUCTION_COLUMNS), f"{tag}-landing")
@@ -95,8 +95,9 @@ def vin_stats_job(wh: Warehouse, pages: DataFrame, dealers: DataFrame, run_ts: d
                   stop: StopHook | None = None) -> dict[str, int]:
     """Stored VIN statistics of every dealer-day to the archive, landing and views."""
     tag = _tag(run_ts)
-    counts = {"rejected_days": _rejects(wh, pages, "vin_stats", tag)}
-    scanned = wh.stage(V.scan_with_batch(pages, dealers), f"{tag}-vin-stats-scan")
+    meta, rejected = _page_checks(wh, pages, "vin_stats", tag)
+    counts = {"rejected_days": rejected}
+    scanned = wh.stage(V.scan_with_batch(pages, dealers, meta), f"{tag}-vin-stats-scan")
 
     archive = wh.table("vin_stats_archive")
     keys = ["dealer_id", "date", "vin"]
@@ -123,8 +124,9 @@ def vehicle_report_job(wh: Warehouse, pages: DataFrame, dealers: DataFrame, run_
                        stop: StopHook | None = None) -> dict[str, int]:
     """Paged vehicle reports of every dealer-day to the archive, landing and four tables."""
     tag = _tag(run_ts)
-    counts = {"rejected_days": _rejects(wh, pages, "vehicle_report", tag)}
-    flat = wh.stage(R.flattened_with_batch(pages, dealers), f"{tag}-report-flat")
+    meta, rejected = _page_checks(wh, pages, "vehicle_report", tag)
+    counts = {"rejected_days": rejected}
+    flat = wh.stage(R.flattened_with_batch(pages, dealers, meta), f"{tag}-report-flat")
 
     archive = wh.table("report_archive")
 
@@ -157,6 +159,3 @@ def vehicle_report_job(wh: Warehouse, pages: DataFrame, dealers: DataFrame, run_
                                     lambda: R.load_report_views(landing, views.read()), stop)
     return counts
 
-
-def archive_key_count(archive: DataFrame) -> int:
-    return archive.select(*AUCTION_ARCHIVE_KEY).distinct().count()

@@ -22,6 +22,7 @@ from lotflow.operators.lookup import make_lookup
 from lotflow.plans import auctions as A
 from lotflow.plans import vehicle_report as R
 from lotflow.plans.dimensions import _max_id
+from lotflow.session import stage
 from lotflow.sources.feeds import auction_feed_scan, vehicle_report_scan, vin_stats_scan
 
 
@@ -138,13 +139,13 @@ def make_model_catalog_refresh(pages: DataFrame, dealers: DataFrame, car_make: D
     report = R.landing_with_batch(pages, dealers, run_ts).select(
         F.col("vehiclemake").alias("make"), F.col("vehiclemodel").alias("model"),
         F.col("request_date").alias("day"))
-    named = staged.unionByName(report)
+    named = stage(staged.unionByName(report), "catalog-names")
 
     make_cands = (named.filter(F.col("make").isNotNull())
                   .groupBy(normalize_name("make").alias("name")).agg(F.min("day").alias("_first")))
     fresh_makes = anti_join(make_cands, car_make, ["name"], target_keys=[normalize_name("name")])
-    new_makes = sequential_ids(fresh_makes, ["_first", "name"], _max_id(car_make, "id_car_make"),
-                               "id_car_make")
+    new_makes = stage(sequential_ids(fresh_makes, ["_first", "name"], _max_id(car_make, "id_car_make"),
+                                     "id_car_make"), "catalog-makes")
 
     makes = car_make.select("id_car_make", "name").unionByName(new_makes.select("id_car_make", "name"))
     model_rows = named.filter(F.col("make").isNotNull() & F.col("model").isNotNull())

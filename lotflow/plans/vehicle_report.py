@@ -33,9 +33,9 @@ LANDING_COLUMNS = [c.lower() for c in VIEWS_CARS_COM_COLUMNS]
 _META = ("page_id", "pos", "dealer_id", "page_no", "request_date", "date")
 
 
-def flattened_with_batch(pages: DataFrame, dealers: DataFrame) -> DataFrame:
+def flattened_with_batch(pages: DataFrame, dealers: DataFrame, meta: DataFrame | None = None) -> DataFrame:
     """Flattened entries with the dealer's load order and page position."""
-    flat = vehicle_report_flatten(pages, keep=_META)
+    flat = vehicle_report_flatten(pages, keep=_META, meta=meta)
     return flat.join(dealer_order(dealers, "vehicle_report"), "dealer_id", "left")
 
 

@@ -28,9 +28,9 @@ def dealer_order(dealers: DataFrame, feed: str) -> DataFrame:
             .select("dealer_id", "dealer_ord").dropDuplicates(["dealer_id"]))
 
 
-def scan_with_batch(pages: DataFrame, dealers: DataFrame) -> DataFrame:
+def scan_with_batch(pages: DataFrame, dealers: DataFrame, meta: DataFrame | None = None) -> DataFrame:
     """Scanned rows with the dealer's load order."""
-    return vin_stats_scan(pages).join(dealer_order(dealers, "vin_stats"), "dealer_id", "left")
+    return vin_stats_scan(pages, meta).join(dealer_order(dealers, "vin_stats"), "dealer_id", "left")
 
 
 def first_batch_rows(scanned: DataFrame) -> DataFrame:

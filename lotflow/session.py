@@ -64,3 +64,12 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A folder under the work root that no earlier run has used."""
     return f"{work_root(spark)}/lotflow/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df, label: str):
+    """Write ``df`` to a fresh Parquet folder under the work root and read it
+    back, so later steps reuse one computation instead of its lineage."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -129,9 +129,14 @@ def feed_page_cutoff(pages: DataFrame) -> DataFrame:
             .select("page_id", "dealer_id", "request_date", "page_no", "status"))
 
 
-def accepted_pages(pages: DataFrame, feed: str) -> DataFrame:
-    """Metadata of the counted status-200 pages of accepted dealer-days."""
-    meta = page_meta(pages, [feed])
+def accepted_pages(pages: DataFrame, feed: str, meta: DataFrame | None = None) -> DataFrame:
+    """Metadata of the counted status-200 pages of accepted dealer-days.
+
+    ``meta`` may be the page metadata of ``feed`` already computed (for
+    example staged once per job), so bodies are not parsed again for it.
+    """
+    if meta is None:
+        meta = page_meta(pages, [feed])
     counted = counted_pages(meta).filter((F.col("status") == 200) & F.col("body_ok"))
     ok_days = day_checks(meta).filter(F.col("accepted")).select(*DAY_KEY)
     return counted.join(ok_days, DAY_KEY, "left_semi").drop("body_ok")
@@ -150,10 +155,10 @@ def explode_elements(pages: DataFrame, feed: str) -> DataFrame:
             .withColumn("pos", (F.col("pos") + 1).cast("int")))
 
 
-def _elements(pages: DataFrame, feed: str) -> DataFrame:
+def _elements(pages: DataFrame, feed: str, meta: DataFrame | None = None) -> DataFrame:
     """Elements of the accepted pages of ``feed``: decisions are made on
     metadata, then the chosen page ids are joined back to their bodies."""
-    chosen = accepted_pages(pages, feed)
+    chosen = accepted_pages(pages, feed, meta)
     bodies = pages.filter(F.col("feed") == feed).select("page_id", "body")
     return explode_elements(bodies.join(chosen, "page_id"), feed)
 
@@ -170,9 +175,9 @@ def page_failure(feed: str) -> Column:
 
 # --- auctions ---------------------------------------------------------------
 
-def auction_listings(pages: DataFrame) -> DataFrame:
+def auction_listings(pages: DataFrame, meta: DataFrame | None = None) -> DataFrame:
     """Listing elements of every latest stored auction page with a list."""
-    return _elements(pages, "auctions")
+    return _elements(pages, "auctions", meta)
 
 
 def auction_feed_scan(pages: DataFrame) -> DataFrame:
@@ -206,9 +211,10 @@ def flatten_listing(element: Column) -> list[Column]:
     return out
 
 
-def auction_flatten(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "pos")) -> DataFrame:
+def auction_flatten(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "pos"),
+                    meta: DataFrame | None = None) -> DataFrame:
     """Each listing as the 37 text fields of the landing layout."""
-    return auction_listings(pages).select(*keep, *flatten_listing(F.col("element")))
+    return auction_listings(pages, meta).select(*keep, *flatten_listing(F.col("element")))
 
 
 def pack_lists(pages: DataFrame) -> DataFrame:
@@ -240,16 +246,16 @@ def vin_stats_rows(elements: DataFrame) -> DataFrame:
         "page_no", "fetched_at")
 
 
-def vin_stats_scan(pages: DataFrame) -> DataFrame:
+def vin_stats_scan(pages: DataFrame, meta: DataFrame | None = None) -> DataFrame:
     """One row per VIN statistics element of every accepted dealer-day."""
-    return vin_stats_rows(_elements(pages, "vin_stats"))
+    return vin_stats_rows(_elements(pages, "vin_stats", meta))
 
 
 # --- vehicle report ---------------------------------------------------------
 
-def report_entries(pages: DataFrame) -> DataFrame:
+def report_entries(pages: DataFrame, meta: DataFrame | None = None) -> DataFrame:
     """Entries of the counted report pages of accepted dealer-days."""
-    return (_elements(pages, "vehicle_report")
+    return (_elements(pages, "vehicle_report", meta)
             .withColumn("date", F.col("request_date").cast("timestamp_ntz")))
 
 
@@ -272,9 +278,10 @@ def flatten_report_entry(element: Column) -> list[Column]:
 
 
 def vehicle_report_flatten(pages: DataFrame,
-                           keep: tuple[str, ...] = ("page_id", "pos", "date")) -> DataFrame:
+                           keep: tuple[str, ...] = ("page_id", "pos", "date"),
+                           meta: DataFrame | None = None) -> DataFrame:
     """Entries that carry vehicle information, as the day and 19 text fields."""
-    entries = report_entries(pages).filter(F.col("element.vehicleInfo").isNotNull())
+    entries = report_entries(pages, meta).filter(F.col("element.vehicleInfo").isNotNull())
     return entries.select(*keep, *flatten_report_entry(F.col("element")))
 
 
