@@ -44,6 +44,18 @@ def _append(table: Table, name: str, segment: str, build: Callable[[], DataFrame
     return table.append(build(), segment, before_commit=(lambda: stop(name)) if stop else None)
 
 
+def days_of(target: DataFrame, target_col: str, batch: DataFrame, batch_col: str) -> DataFrame:
+    """Target rows whose day lies within the staged batch's days (or is NULL).
+
+    Only such rows can match a batch row, and the literal bounds reach the
+    Parquet scan, so row groups of other days are skipped.
+    """
+    lo, hi = batch.agg(F.min(batch_col), F.max(batch_col)).first()
+    if lo is None:
+        return target.filter(F.col(target_col).isNull())
+    return target.filter(F.col(target_col).between(F.lit(lo), F.lit(hi)) | F.col(target_col).isNull())
+
+
 def _page_checks(wh: Warehouse, pages: DataFrame, feed: str, tag: str) -> tuple[DataFrame, int]:
     """Stage the page metadata of ``feed`` once (one small row per page) and
     quarantine its rejected dealer-days; returns the metadata and the count."""
@@ -88,6 +100,7 @@ def auctions_job(wh: Warehouse, pages: DataFrame, run_ts: dt.datetime,
     auctions = wh.table("auctions")
     counts["auctions"] = _append(auctions, "auctions", f"{tag}-auction-listings",
                                  lambda: A.load_auctions(staged, auctions.read(), run_ts), stop)
+    wh.release_stages()
     return counts
 
 
@@ -114,9 +127,11 @@ def vin_stats_job(wh: Warehouse, pages: DataFrame, dealers: DataFrame, run_ts: d
     counts["landing_views_carguru"] = landing_table.replace(landing, f"{tag}-landing")
 
     views = wh.table("daily_views")
-    counts["daily_views"] = _append(views, "daily_views", f"{tag}-vin-stats-views",
-                                    lambda: V.new_views(scanned, views.read(), run_ts), stop)
+    counts["daily_views"] = _append(
+        views, "daily_views", f"{tag}-vin-stats-views",
+        lambda: V.new_views(scanned, days_of(views.read(), "date_occurred", scanned, "date"), run_ts), stop)
     landing_table.drop(f"{tag}-landing-dropped")
+    wh.release_stages()
     return counts
 
 
@@ -155,7 +170,10 @@ def vehicle_report_job(wh: Warehouse, pages: DataFrame, dealers: DataFrame, run_
         lambda: R.vehicles_row(R.load_report_vehicles(landing, makes.read(), models.read(),
                                                       vehicles.read(), run_ts)), stop)
     views = wh.table("daily_views")
-    counts["daily_views"] = _append(views, "daily_views", f"{tag}-report-views",
-                                    lambda: R.load_report_views(landing, views.read()), stop)
+    counts["daily_views"] = _append(
+        views, "daily_views", f"{tag}-report-views",
+        lambda: R.load_report_views(landing, days_of(views.read(), "date_occurred", landing, "request_date")),
+        stop)
+    wh.release_stages()
     return counts
 

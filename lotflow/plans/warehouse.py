@@ -223,6 +223,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._tables: dict[str, Table] = {}
+        self._staged: list[str] = []
 
     def table(self, name: str) -> Table:
         if name not in self._tables:
@@ -262,4 +263,17 @@ class Warehouse:
         cutting lineage so several writes reuse one computation."""
         path = f"{self.root}/_stage/{_safe(label)}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
+        self._staged.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+    def release_stages(self) -> None:
+        """Delete the intermediate folders this instance staged.
+
+        Call only when no DataFrame still reading them will be used again;
+        folders staged by earlier, stopped runs are left alone.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        while self._staged:
+            path = jvm.org.apache.hadoop.fs.Path(self._staged.pop())
+            path.getFileSystem(conf).delete(path, True)
