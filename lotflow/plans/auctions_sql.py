@@ -247,3 +247,185 @@ SELECT vin, max(engine_description) AS engine_description, max(exterior_color) A
        {RUN_TS_SQL} AS date_updated, {RUN_TS_SQL} AS date_created
 FROM first GROUP BY vin
 """
+
+
+def _distinct_texts(cols: list[str], source: str = "landing_raw") -> str:
+    return " UNION ".join(f"SELECT DISTINCT {c} AS raw FROM {source} WHERE {c} IS NOT NULL" for c in cols)
+
+
+_RAW_COLUMNS_SQL = ",\n  ".join(f"{_leaf(o, k)} AS {c}" for c, o, k in AUCTION_COLUMN_MAP)
+
+RAW_CTES = f"""{COUNTED_PAGES_CTES}, {elements_cte("auctions")},
+landing_raw AS (SELECT page_id, pos, {_RAW_COLUMNS_SQL} FROM elements)
+"""
+
+PARSE_US_DATE_SQL = f"""
+WITH {RAW_CTES}, t AS ({_distinct_texts(["sale_date"])})
+SELECT raw, {parse_us_date_sql("raw")} AS sale_date, {parse_us_date_sql("raw")} IS NOT NULL AS ok FROM t
+"""
+
+PARSE_TIMESTAMP_SQL = f"""
+WITH {RAW_CTES}, t AS ({_distinct_texts(["auction_start_date", "auction_end_date"])})
+SELECT raw, {parse_timestamp_sql("raw")} AS ts FROM t
+"""
+
+PARSE_BOOLEAN_SQL = f"""
+WITH {RAW_CTES}, t AS ({_distinct_texts(["as_is", "certified", "has_air_conditioning", "salvage"])})
+SELECT raw, {parse_boolean_sql("raw")} AS value FROM t
+"""
+
+PARSE_MONEY_SQL = f"""
+WITH {RAW_CTES}, t AS ({_distinct_texts(["buy_now_price"])})
+SELECT raw, {parse_money_sql("raw")} AS amount FROM t
+"""
+
+NORMALIZE_NAME_SQL = f"""
+WITH {RAW_CTES}, t AS ({_distinct_texts(["make_id"])})
+SELECT raw, upper(trim(raw, ' ')) AS name FROM t
+"""
+
+SANITIZE_TEXT_SQL = f"""
+WITH {RAW_CTES}
+SELECT page_id, pos, replace(regexp_replace(comments, '\\\\[nr]|[\\n\\r\\\\]', ' ', 'g'), '^', '_') AS clean
+FROM landing_raw
+"""
+
+ODOMETER_MILES_SQL = f"""
+WITH {LANDING_CTES}, pairs AS (SELECT DISTINCT mileage, odometer_units FROM landing)
+SELECT mileage, odometer_units, {odometer_sql("mileage", "odometer_units")} AS reading FROM pairs
+"""
+
+FLAG_TO_DATE_SQL = f"""
+WITH {LANDING_CTES}
+SELECT page_id, pos, CASE WHEN trim(frame_damage, ' ') = '1' THEN {RUN_DATE_SQL} END AS frame_damage,
+       CASE WHEN {parse_boolean_sql("salvage")} THEN {RUN_DATE_SQL} END AS salvage_title
+FROM landing
+"""
+
+FLAG_TO_BOOLEAN_SQL = f"""
+WITH {LANDING_CTES}
+SELECT page_id, pos, coalesce(trim(prior_paint, ' ') = '1', false) AS prior_paint FROM landing
+"""
+
+UNPACK_LIST_SQL = f"""
+WITH {LANDING_CTES}
+SELECT page_id, pos, string_split(images, '||||') AS image_list FROM landing
+"""
+
+DEDUP_KEEP_FIRST_SQL = f"""
+WITH {LANDING_CTES}
+SELECT page_id, pos, auction_id, auction_start_date, auction_end_date, vin, channel FROM landing
+QUALIFY row_number() OVER (PARTITION BY auction_id, auction_start_date, auction_end_date, vin, channel
+                           ORDER BY request_date, page_no, pos, page_id) = 1
+"""
+
+UNION_BY_NAME_SQL = f"""
+WITH {LANDING_CTES}
+SELECT 'archive' AS origin, nullif(auction_id, 'nan') AS auction_id, nullif(vin, 'nan') AS vin,
+       nullif(auction_start_date, 'nan') AS auction_start_date, nullif(auction_end_date, 'nan') AS auction_end_date,
+       nullif(channel, 'nan') AS channel, nullif(make_id, 'nan') AS make_id, nullif(mileage, 'nan') AS mileage
+FROM auction_archive
+UNION ALL
+SELECT 'batch', auction_id, vin, auction_start_date, auction_end_date, channel, make_id, mileage FROM landing
+"""
+
+ARCHIVE_SCAN_SQL = "SELECT * FROM auction_archive"
+
+DISTINCT_ROWS_SQL = f"""
+WITH {STAGED_CTES}
+SELECT DISTINCT upper(trim(make, ' ')) AS make, upper(trim(model, ' ')) AS model FROM staged WHERE make IS NOT NULL
+"""
+
+MAX_SURVIVORSHIP_SQL = f"""
+WITH {STAGED_CTES}
+SELECT vin, max(engine_description) AS engine_description, max(exterior_color) AS exterior_color,
+       max(fuel_type) AS fuel_type, max(int_upholstery) AS int_upholstery, max(interior_color) AS interior_color,
+       max(transmission) AS transmission, max(model_year) AS model_year, max(frame_damage) AS frame_damage,
+       max(salvage_title) AS salvage_title
+FROM staged WHERE vin IS NOT NULL GROUP BY vin
+"""
+
+ANY_TRUE_SQL = f"""
+WITH {STAGED_CTES}
+SELECT vin, bool_or(has_air_conditioner) AS has_air_conditioner, bool_or(prior_paint) AS prior_paint
+FROM staged WHERE vin IS NOT NULL GROUP BY vin
+"""
+
+REQUIRE_NOT_NULL_SQL = f"""
+WITH {STAGED_CTES}
+SELECT vin, reading, sale_date FROM staged WHERE vin IS NOT NULL AND reading IS NOT NULL
+"""
+
+MAKE_LOOKUP_SQL = f"""
+WITH {STAGED_CTES},
+ids AS (SELECT upper(trim(name, ' ')) AS norm, max(id_car_make) AS id_car_make FROM car_make GROUP BY 1)
+SELECT DISTINCT s.make, i.id_car_make FROM staged s JOIN ids i ON upper(trim(s.make, ' ')) = i.norm
+"""
+
+ASSIGN_SURROGATE_KEYS_SQL = f"WITH {STAGED_CTES}, {NEW_MAKES_CTES} SELECT name, id_car_make FROM new_makes"
+
+ANTI_JOIN_NORMALIZED_SQL = f"""
+WITH {STAGED_CTES}
+SELECT DISTINCT vin FROM staged s
+WHERE vin IS NOT NULL AND NOT EXISTS (SELECT 1 FROM vehicles v WHERE upper(v.vin) = upper(s.vin))
+"""
+
+AUCTION_FLATTEN_SQL = f"""
+WITH {RAW_CTES}
+SELECT page_id, pos, {", ".join(c for c, _, _ in AUCTION_COLUMN_MAP)} FROM landing_raw
+"""
+
+_CHECKS = [
+    ("sale_date", parse_us_date_sql), ("auction_end_date", parse_timestamp_sql),
+    ("auction_start_date", parse_timestamp_sql), ("as_is", parse_boolean_sql), ("certified", parse_boolean_sql),
+    ("has_air_conditioning", parse_boolean_sql), ("salvage", parse_boolean_sql), ("buy_now_price", parse_money_sql),
+    ("sale_year", parse_integer_sql), ("model_year", parse_integer_sql),
+    ("mileage", lambda c: parse_integer_sql(c, "BIGINT")),
+]
+
+LANDING_CAST_REJECTS_SQL = f"""
+WITH {LANDING_CTES}, {elements_cte("vin_stats", "stat_elements")},
+stats AS (
+  SELECT page_id, pos, {clean_sql("json_extract_string(e, '$.vdps')", ",")} AS vdps,
+         {clean_sql("json_extract_string(e, '$.srps')", ",")} AS srps
+  FROM stat_elements)
+""" + "\nUNION ALL\n".join(
+    [f"SELECT 'auctions' AS feed, page_id, pos, '{c}' AS column_name, {c} AS value FROM landing "
+     f"WHERE {c} IS NOT NULL AND ({reader(c)}) IS NULL" for c, reader in _CHECKS]
+    + [f"SELECT 'vin_stats', page_id, pos, '{c}', {c} FROM stats WHERE {c} IS NOT NULL AND ({parse_integer_sql(c)}) IS NULL"
+       for c in ("vdps", "srps")])
+
+MAKE_MODEL_CATALOG_REFRESH_SQL = f"""
+WITH {STAGED_CTES}, {elements_cte("vehicle_report", "report_elements")},
+named AS (
+  SELECT make, model, batch_date AS day FROM staged
+  UNION ALL
+  SELECT {clean_sql("json_extract_string(e, '$.vehicleInfo.vehicleMake')", ",")},
+         {clean_sql("json_extract_string(e, '$.vehicleInfo.vehicleModel')", ",")}, request_date
+  FROM report_elements WHERE json_type(e, '$.vehicleInfo') = 'OBJECT'),
+make_cands AS (SELECT upper(trim(make, ' ')) AS name, min(day) AS first_day
+               FROM named WHERE make IS NOT NULL GROUP BY 1),
+make_fresh AS (SELECT * FROM make_cands c WHERE NOT EXISTS (
+                 SELECT 1 FROM car_make m WHERE upper(trim(m.name, ' ')) = c.name)),
+new_makes AS (
+  SELECT CAST((SELECT coalesce(max(id_car_make), 0) FROM car_make)
+              + row_number() OVER (ORDER BY first_day, name) AS BIGINT) AS id_car_make, name
+  FROM make_fresh),
+all_makes AS (SELECT id_car_make, name FROM car_make UNION ALL SELECT id_car_make, name FROM new_makes),
+make_ids AS (SELECT upper(trim(name, ' ')) AS norm, max(id_car_make) AS id_car_make FROM all_makes GROUP BY 1),
+model_cands AS (
+  SELECT k.id_car_make, upper(trim(n.model, ' ')) AS name, min(n.day) AS first_day
+  FROM named n JOIN make_ids k ON upper(trim(n.make, ' ')) = k.norm
+  WHERE n.make IS NOT NULL AND n.model IS NOT NULL GROUP BY 1, 2),
+model_fresh AS (SELECT * FROM model_cands c WHERE NOT EXISTS (
+                  SELECT 1 FROM car_model m WHERE m.id_car_make = c.id_car_make
+                    AND upper(trim(m.name, ' ')) = c.name)),
+new_models AS (
+  SELECT CAST((SELECT coalesce(max(id_car_model), 0) FROM car_model)
+              + row_number() OVER (ORDER BY first_day, id_car_make, name) AS BIGINT) AS id_car_model,
+         id_car_make, name
+  FROM model_fresh)
+SELECT 'make' AS kind, id_car_make AS id, id_car_make, name FROM new_makes
+UNION ALL
+SELECT 'model', id_car_model, id_car_make, name FROM new_models
+"""

@@ -200,3 +200,111 @@ SELECT * FROM pairs p WHERE NOT EXISTS (
   SELECT 1 FROM daily_views v WHERE v.source = 'carguru'
     AND v.vin IS NOT DISTINCT FROM p.vin AND v.date_occurred = p.date_occurred)
 """
+
+LANDING_CSV_EXPORT_SQL = LANDING_VIEWS_CARGURU_SQL
+
+VIN_STATS_ARCHIVE_MERGE_SQL = f"""
+WITH {VIN_STATS_CTES},
+cleaned AS (
+  SELECT s.page_id, s.pos, s.dealer_id, s.date, {clean_sql("s.vin", ",")} AS vin,
+         {clean_sql("s.vdps", ",")} AS vdps, {clean_sql("s.srps", ",")} AS srps, el.e
+  FROM scanned s JOIN elements el ON el.page_id = s.page_id AND el.pos = s.pos)
+SELECT dealer_id, date, vin, vdps, srps,
+       map_from_entries(list_transform(json_keys(e), lambda k: struct_pack(
+         k := k, v := {clean_sql("json_extract_string(e, '$.\"' || k || '\"')", ",")}))) AS fields
+FROM cleaned
+QUALIFY row_number() OVER (PARTITION BY dealer_id, date, vin ORDER BY page_id, pos) = 1
+"""
+
+REPORT_ARCHIVE_MERGE_SQL = f"""
+WITH {COUNTED_PAGES_CTES}, {elements_cte("vehicle_report")}
+SELECT DISTINCT dealer_id, strftime(request_date, '%Y-%m-%d 00:00:00') AS date,
+       {", ".join(f"{_report_field(k)} AS {k}" for k in VEHICLE_INFO_KEYS + CONTACT_SUMMARY_KEYS)}
+FROM elements WHERE json_type(e, '$.vehicleInfo') = 'OBJECT'
+"""
+
+DEDUP_ALL_COLUMNS_SQL = f"""
+WITH {REPORT_CTES}
+SELECT vin, date_occurred, classifiedadid, stocknumber, srp, vdp, sellernotes, count(*) AS n
+FROM landing GROUP BY {LANDING_VIEWS_CARS_COM_COLUMNS}
+"""
+
+SELECT_COLUMNS_SQL = f"""
+WITH {COUNTED_PAGES_CTES}, {elements_cte("vehicle_report")}
+SELECT CAST(request_date AS TIMESTAMP) AS date_occurred,
+       json_extract_string(e, '$.vehicleInfo.classifiedAdId') AS classifiedadid, 'cars.com' AS source,
+       json_extract_string(e, '$.vehicleInfo.stockNumber') AS stocknumber,
+       json_extract_string(e, '$.vehicleInfo.vehicleYear') AS vehicleyear,
+       TIMESTAMP '2024-04-01 00:00:00' AS date_entered,
+       {", ".join(f"json_extract_string(e, '$.vehicleInfo.{k}') AS {k.lower()}" for k in VEHICLE_INFO_KEYS[3:])},
+       json_extract_string(e, '$.contactSummary.searchViews') AS srp,
+       json_extract_string(e, '$.contactSummary.detailViews') AS vdp,
+       json_extract_string(e, '$.contactSummary.conversionRate') AS conversionrate,
+       json_extract_string(e, '$.contactSummary.totalContacts') AS totalcontacts
+FROM elements WHERE json_type(e, '$.vehicleInfo') = 'OBJECT'
+"""
+
+AUDIT_COLUMNS_SQL = f"""
+WITH {REPORT_CTES}
+SELECT DISTINCT upper(trim(vehiclemake, ' ')) AS name, 1 AS id_car_type,
+       {RUN_TS_SQL} AS date_created, {RUN_TS_SQL} AS date_updated
+FROM landing WHERE vehiclemake IS NOT NULL
+"""
+
+MAKE_MODEL_LOOKUP_SQL = f"""
+WITH {REPORT_CTES},
+merged AS (
+  SELECT vin,
+    arg_min(vehiclemake, (request_date, dealer_ord, page_no, pos, page_id)) FILTER (WHERE vehiclemake IS NOT NULL) AS make,
+    arg_min(vehiclemodel, (request_date, dealer_ord, page_no, pos, page_id)) FILTER (WHERE vehiclemodel IS NOT NULL) AS model
+  FROM landing WHERE vin IS NOT NULL GROUP BY vin),
+dim AS (SELECT md.id_car_model, md.id_car_make, mk.name AS make, md.name AS model
+        FROM car_model md JOIN car_make mk USING (id_car_make)),
+ids AS (SELECT upper(trim(make, ' ')) AS make_norm, upper(trim(model, ' ')) AS model_norm,
+               max(id_car_model) AS model_id, arg_max(id_car_make, id_car_model) AS make_id
+        FROM dim GROUP BY 1, 2)
+SELECT m.vin, i.make_id, i.model_id FROM merged m
+JOIN ids i ON upper(trim(m.make, ' ')) = i.make_norm AND upper(trim(m.model, ' ')) = i.model_norm
+"""
+
+STRINGIFY_COLUMNS_SQL = """
+SELECT CAST(vdp AS VARCHAR) AS vdp, CAST(srp AS VARCHAR) AS srp, source, vin,
+       strftime(date_occurred, '%Y-%m-%d') AS date_occurred,
+       CASE WHEN microsecond(date_created) % 1000000 = 0 THEN strftime(date_created, '%Y-%m-%d %H:%M:%S')
+            ELSE rtrim(strftime(date_created, '%Y-%m-%d %H:%M:%S.%f'), '0') END AS date_created
+FROM daily_views
+"""
+
+TABLE_APPEND_SQL = f"""
+WITH new_rows AS ({LOAD_VIN_STATS_VIEWS_SQL})
+SELECT vdp, srp, source, vin, date_occurred, date_created FROM daily_views
+UNION ALL SELECT vdp, srp, source, vin, date_occurred, date_created FROM new_rows
+"""
+
+VIN_STATS_SCAN_SQL = f"""
+WITH {VIN_STATS_CTES}
+SELECT s.page_id, s.dealer_id, s.date, s.pos, s.vin, s.vdps, s.srps,
+       map_from_entries(list_transform(json_keys(el.e), lambda k: struct_pack(
+         k := k, v := json_extract_string(el.e, '$."' || k || '"')))) AS fields
+FROM scanned s JOIN elements el ON el.page_id = s.page_id AND el.pos = s.pos
+"""
+
+PARSE_INTEGER_SQL = f"""
+WITH {VIN_STATS_CTES},
+t AS (SELECT DISTINCT vdps AS raw FROM scanned WHERE vdps IS NOT NULL
+      UNION SELECT DISTINCT srps FROM scanned WHERE srps IS NOT NULL)
+SELECT raw, {parse_integer_sql("raw")} AS value, {parse_integer_sql("raw")} IS NOT NULL AS ok FROM t
+"""
+
+ARCHIVE_PARTITIONED_WRITE_SQL = f"""
+WITH archived AS ({VIN_STATS_ARCHIVE_MERGE_SQL})
+SELECT dealer_id, strftime(date, '%Y-%m-%d') AS date, vin, vdps, srps FROM archived
+"""
+
+VEHICLE_REPORT_FLATTEN_SQL = f"""
+WITH {COUNTED_PAGES_CTES}, {elements_cte("vehicle_report")}
+SELECT page_id, pos, CAST(request_date AS TIMESTAMP) AS date,
+       {", ".join(f"json_extract_string(e, '$.vehicleInfo.{k}') AS {k}" for k in VEHICLE_INFO_KEYS)},
+       {", ".join(f"json_extract_string(e, '$.contactSummary.{k}') AS {k}" for k in CONTACT_SUMMARY_KEYS)}
+FROM elements WHERE json_type(e, '$.vehicleInfo') = 'OBJECT'
+"""

@@ -105,3 +105,51 @@ SELECT page_id, dealer_id, CAST(request_date AS TIMESTAMP) AS date, page_no, pos
        json_extract_string(e, '$.contactSummary.detailViews') AS detail_views
 FROM elements
 """
+
+
+_URLS = "json_extract_string(e, '$.vehicleInformation.images[*].largeUrl')"
+_SELLER_TYPES = "json_extract_string(e, '$.vehicleInformation.sellerTypes[*]')"
+
+PACK_LIST_SQL = f"""
+WITH {COUNTED_PAGES_CTES}, {elements_cte("auctions")}
+SELECT page_id, pos,
+       coalesce(array_to_string(list_filter({_URLS}, lambda x: x IS NOT NULL), '||||'), '') AS images,
+       coalesce(array_to_string(list_filter({_SELLER_TYPES}, lambda x: x IS NOT NULL), '||||'), '') AS seller_types,
+       CAST(coalesce(len(list_filter({_URLS}, lambda x: x IS NOT NULL)), 0) AS INTEGER) AS n_images
+FROM elements
+"""
+
+ARRAY_FIRST_NON_NULL_SQL = f"""
+WITH {COUNTED_PAGES_CTES}, {elements_cte("auctions")}
+SELECT page_id, pos, list_filter({_URLS}, lambda x: x IS NOT NULL)[1] AS first_image
+FROM elements
+"""
+
+JSON_PATH_GET_SQL = f"""
+WITH {COUNTED_PAGES_CTES}, {elements_cte("vehicle_report")}
+SELECT page_id, pos,
+       json_extract_string(e, '$.vehicleInfo.vehicleStatus') AS status,
+       json_extract_string(e, '$.contactSummary.totalContacts') AS contacts
+FROM elements
+"""
+
+DROP_MISSING_VEHICLE_SQL = f"""
+WITH {COUNTED_PAGES_CTES}, {elements_cte("vehicle_report")}
+SELECT dealer_id, CAST(request_date AS TIMESTAMP) AS date,
+       count(*) FILTER (WHERE json_type(e, '$.vehicleInfo') = 'OBJECT') AS kept,
+       count(*) FILTER (WHERE coalesce(json_type(e, '$.vehicleInfo'), 'NULL') <> 'OBJECT') AS skipped
+FROM elements GROUP BY dealer_id, request_date
+"""
+
+RENAME_COLUMNS_SQL = f"""
+WITH {COUNTED_PAGES_CTES}, {elements_cte("vin_stats")}
+SELECT page_id, pos, json_extract_string(e, '$.vin') AS vin, json_extract_string(e, '$.vdps') AS vdp,
+       json_extract_string(e, '$.srps') AS srp, request_date AS date_occurred
+FROM elements
+"""
+
+STAMP_LINEAGE_SQL = f"""
+WITH {COUNTED_PAGES_CTES}, {elements_cte("vehicle_report")}
+SELECT page_id, pos, 'cars.com' AS source, TIMESTAMP '2024-04-01 00:00:00' AS date_entered
+FROM elements WHERE json_type(e, '$.vehicleInfo') = 'OBJECT'
+"""
