@@ -26,7 +26,7 @@ from lotflow.plans import vin_stats as V
 from lotflow.plans import dimensions as D
 from lotflow.plans.pipelines import auctions_job, vehicle_report_job, vin_stats_job
 from lotflow.plans.warehouse import StepStopped, Warehouse
-from lotflow.schemas import AUCTION_COLUMNS, VIEW_RENAMES
+from lotflow.schemas import VIEW_RENAMES
 from lotflow.session import new_work_dir, stage
 from lotflow.sources import feeds as S
 from lotflow.sources import files as io

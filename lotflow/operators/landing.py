@@ -67,8 +67,3 @@ def stringify_columns(df: DataFrame) -> DataFrame:
     """Every column as text: integers as digits, dates as yyyy-MM-dd,
     timestamps as yyyy-MM-dd HH:mm:ss with a fraction only when non-zero."""
     return df.select(*[to_text(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
-
-
-def timestamp_text(c):
-    """A timestamp as 'yyyy-MM-dd HH:mm:ss' (fraction only when non-zero)."""
-    return c.cast("timestamp_ntz").cast("string")

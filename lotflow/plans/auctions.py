@@ -47,7 +47,6 @@ from lotflow.schemas import (
     AUCTION_ARCHIVE_KEY,
     AUCTION_COLUMNS,
     AUCTION_LISTING_COLUMNS,
-    AUCTION_PUBLISH_KEY,
     AUCTION_STAGE_KEY,
 )
 from lotflow.sources.feeds import auction_flatten
@@ -83,10 +82,6 @@ def landing_auctions(pages: DataFrame) -> DataFrame:
     return landing_rows(pages).select("page_id", "pos", *AUCTION_COLUMNS)
 
 
-def arrival_order() -> list[Column]:
-    return [F.col(c) for c in _ORDER_COLS]
-
-
 def typed_listing(run_date: dt.date) -> list[Column]:
     """Landing text to staged warehouse columns, for one row or a merged group."""
     c = F.col

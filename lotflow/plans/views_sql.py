@@ -52,9 +52,6 @@ SELECT * FROM typed t WHERE NOT EXISTS (
 
 # --- vehicle report -----------------------------------------------------------
 
-_LANDING_NAMES = {"searchViews": "srp", "detailViews": "vdp"}
-
-
 def _report_field(k: str) -> str:
     obj = "vehicleInfo" if k in VEHICLE_INFO_KEYS else "contactSummary"
     return clean_sql(f"json_extract_string(e, '$.{obj}.{k}')", ",")
