@@ -95,8 +95,9 @@ def auctions_job(wh: Warehouse, pages: DataFrame, run_ts: dt.datetime,
         vehicles, "vehicles", f"{tag}-auction-vehicles",
         lambda: A.load_auction_vehicles(staged, makes.read(), models.read(), vehicles.read(), run_ts), stop)
     odometer = wh.table("odometer")
-    counts["odometer"] = _append(odometer, "odometer", f"{tag}-auction-odometer",
-                                 lambda: A.load_odometer(staged, odometer.read()), stop)
+    counts["odometer"] = _append(
+        odometer, "odometer", f"{tag}-auction-odometer",
+        lambda: A.load_odometer(staged, days_of(odometer.read(), "date_taken", staged, "sale_date")), stop)
     auctions = wh.table("auctions")
     counts["auctions"] = _append(auctions, "auctions", f"{tag}-auction-listings",
                                  lambda: A.load_auctions(staged, auctions.read(), run_ts), stop)
@@ -117,7 +118,7 @@ def vin_stats_job(wh: Warehouse, pages: DataFrame, dealers: DataFrame, run_ts: d
 
     def new_archive_rows() -> DataFrame:
         first = V.first_received(scanned).withColumn("date", F.date_format("date", "yyyy-MM-dd"))
-        return anti_join(first, archive.read(), keys, null_safe=True)
+        return anti_join(first, days_of(archive.read(), "date", first, "date"), keys, null_safe=True)
 
     _append(archive, "vin_stats_archive", f"{tag}-vin-stats-archive", new_archive_rows, stop)
     counts["vin_stats_archive"] = archive.count()
