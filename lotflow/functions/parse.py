@@ -100,9 +100,14 @@ def flag_to_boolean(c: Column | str, true_tokens: Iterable[str] = ("1",)) -> Col
     return F.coalesce(F.trim(_col(c)).isin(*true_tokens), F.lit(False))
 
 
+def local_timestamp(value: dt.datetime) -> Column:
+    """A timestamp literal without time zone, independent of the session's zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def sentinel_text(c: Column | str) -> Column:
     return F.coalesce(_col(c), F.lit(TEXT_SENTINEL))
 
 
 def sentinel_timestamp(c: Column | str) -> Column:
-    return F.coalesce(_col(c), F.lit(TIMESTAMP_SENTINEL).cast("timestamp_ntz"))
+    return F.coalesce(_col(c), local_timestamp(TIMESTAMP_SENTINEL))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lotflow.functions.parse import local_timestamp
 from lotflow.functions.text import DEFAULT_NULL_TOKENS, null_tokens, sanitize_text
 
 
@@ -18,7 +19,7 @@ def stamp_lineage(df: DataFrame, source: str | None, run_ts: dt.datetime) -> Dat
         return df
     return df.withColumns({
         "source": F.lit(source),
-        "date_entered": F.lit(run_ts).cast("timestamp_ntz"),
+        "date_entered": local_timestamp(run_ts),
     })
 
 

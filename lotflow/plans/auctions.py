@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotflow.functions.parse import (
+    local_timestamp,
     boolean_to_date,
     flag_to_boolean,
     flag_to_date,
@@ -254,7 +255,7 @@ def load_auction_vehicles(staged: DataFrame, car_make: DataFrame, car_model: Dat
     maxed = max_survivorship(first, "vin", VEHICLE_TEXT + ["frame_damage", "salvage_title", "model_year",
                                                           "make_id", "model_id"])
     flags = any_true(first, "vin", ["has_air_conditioner", "prior_paint"])
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = local_timestamp(run_ts)
     return (maxed.join(flags, "vin")
             .select("vin", "engine_description", "exterior_color", "frame_damage", "fuel_type",
                     "has_air_conditioner", "int_upholstery", "interior_color", "model_id", "make_id",
@@ -293,7 +294,7 @@ def load_auctions(staged: DataFrame, auctions: DataFrame, run_ts: dt.datetime) -
     target = auctions.select(*publish_key(auctions))
     fresh = anti_join(keyed, target, KEY_NAMES)
     first = first_batch_wins(fresh, KEY_NAMES, _batch())
-    return first.select(*AUCTION_LISTING_COLUMNS, F.lit(run_ts).cast("timestamp_ntz").alias("created_at"))
+    return first.select(*AUCTION_LISTING_COLUMNS, local_timestamp(run_ts).alias("created_at"))
 
 
 def anti_join_null_safe(staged: DataFrame, auctions: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotflow.functions.parse import local_timestamp
 from lotflow.functions.text import normalize_name
 from lotflow.operators.lookup import make_lookup
 from lotflow.operators.merge import anti_join, sequential_ids
@@ -21,7 +22,7 @@ from lotflow.operators.merge import anti_join, sequential_ids
 
 def audit_columns(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Type 1 and the run time as both creation and update time."""
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = local_timestamp(run_ts)
     return df.withColumns({"id_car_type": F.lit(1).cast("int"), "date_created": ts, "date_updated": ts})
 
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotflow.functions.parse import parse_integer
+from lotflow.functions.parse import local_timestamp, parse_integer
 from lotflow.operators.landing import clean_text, rename_columns, select_columns, stamp_lineage
 from lotflow.operators.lookup import make_model_lookup
 from lotflow.operators.merge import anti_join, anti_join_exact, first_batch_wins, first_non_null
@@ -139,7 +139,7 @@ def load_report_vehicles(landing: DataFrame, car_make: DataFrame, car_model: Dat
     resolved = make_model_lookup(per_batch, "make", "model", car_make, car_model)
     fresh = anti_join_exact(resolved, vehicles, ["vin"])
     first = first_batch_wins(fresh, ["vin"], _batch())
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = local_timestamp(run_ts)
     out = first.select(
         "vin", "make_id", "model_id", parse_integer("year").alias("model_year"),
         F.lit(None).cast("string").alias("engine_description"),
