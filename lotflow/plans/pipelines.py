@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotflow.functions.parse import local_timestamp, sentinel_timestamp
 from lotflow.operators.merge import anti_join
 from lotflow.plans import auctions as A
 from lotflow.plans import vehicle_report as R
@@ -45,10 +46,13 @@ def _append(table: Table, name: str, segment: str, build: Callable[[], DataFrame
 
 
 def days_of(target: DataFrame, target_col: str, batch: DataFrame, batch_col: str) -> DataFrame:
-    """Target rows whose day lies within the staged batch's days (or is NULL).
+    """Target rows whose key part lies within the staged batch's range (or is NULL).
 
-    Only such rows can match a batch row, and the literal bounds reach the
-    Parquet scan, so row groups of other days are skipped.
+    Used before anti-joins whose key includes this part with exact equality
+    (a day, a date text): only such rows can match a batch row, and the
+    literal bounds reach the Parquet scan, so row groups of other days are
+    skipped.  Appended segments are clustered by load day, which keeps the
+    skipped share large as the tables grow.
     """
     lo, hi = batch.agg(F.min(batch_col), F.max(batch_col)).first()
     if lo is None:
@@ -56,6 +60,18 @@ def days_of(target: DataFrame, target_col: str, batch: DataFrame, batch_col: str
     return target.filter(F.col(target_col).between(F.lit(lo), F.lit(hi)) | F.col(target_col).isNull())
 
 
+def published_in_range(auctions: DataFrame, staged: DataFrame) -> DataFrame:
+    """Published listings that can share a sentinel key with a staged one:
+    end date within the staged range, where a NULL end date stands for its
+    sentinel on either side."""
+    key = sentinel_timestamp(F.col("end_date"))
+    lo, hi = staged.agg(F.min(key), F.max(key)).first()
+    if lo is None:
+        return auctions.filter(F.lit(False))
+    end = F.col("end_date")
+    return auctions.filter(end.between(local_timestamp(lo), local_timestamp(hi)) | end.isNull())
+
+
 def _page_checks(wh: Warehouse, pages: DataFrame, feed: str, tag: str) -> tuple[DataFrame, int]:
     """Stage the page metadata of ``feed`` once (one small row per page) and
     quarantine its rejected dealer-days; returns the metadata and the count."""
@@ -80,7 +96,8 @@ def auctions_job(wh: Warehouse, pages: DataFrame, run_ts: dt.datetime,
 
     archive = wh.table("auction_archive")
     _append(archive, "auction_archive", f"{tag}-archive",
-            lambda: A.new_archive_rows(archive.read(), landing), stop)
+            lambda: A.new_archive_rows(days_of(archive.read(), "auction_end_date", landing, "auction_end_date"),
+                                       landing), stop)
     counts["auction_archive"] = archive.count()
 
     staged = wh.stage(A.stage_landing(landing, run_ts), f"{tag}-auction-staged")
@@ -99,8 +116,9 @@ def auctions_job(wh: Warehouse, pages: DataFrame, run_ts: dt.datetime,
         odometer, "odometer", f"{tag}-auction-odometer",
         lambda: A.load_odometer(staged, days_of(odometer.read(), "date_taken", staged, "sale_date")), stop)
     auctions = wh.table("auctions")
-    counts["auctions"] = _append(auctions, "auctions", f"{tag}-auction-listings",
-                                 lambda: A.load_auctions(staged, auctions.read(), run_ts), stop)
+    counts["auctions"] = _append(
+        auctions, "auctions", f"{tag}-auction-listings",
+        lambda: A.load_auctions(staged, published_in_range(auctions.read(), staged), run_ts), stop)
     wh.release_stages()
     return counts
 
