@@ -42,7 +42,15 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+# Stored responses are long JSON texts: read them in Parquet batches of at
+# most this many rows so each task's reader buffers stay small.
+PAGE_BATCH_ROWS = 1024
+
+
 def _pages(spark, d):
+    current = int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize", "4096"))
+    if current > PAGE_BATCH_ROWS:
+        spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(PAGE_BATCH_ROWS))
     return table(spark, d, "feed_pages")
 
 

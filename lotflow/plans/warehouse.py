@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotflow.schemas import AUCTION_ARCHIVE_SCHEMA, WAREHOUSE
+from lotflow.session import delete_path, path_exists
 
 _LOG_SCHEMA = T.StructType([
     T.StructField("segment", T.StringType()),
@@ -59,10 +60,13 @@ class Table:
 
     def _log(self) -> list[dict]:
         if self._entries is None:
-            try:
-                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_commits").collect()
-            except AnalysisException:
-                rows = []
+            log = f"{self.path}/_commits"
+            rows = []
+            if path_exists(self.spark, log):
+                try:
+                    rows = self.spark.read.schema(_LOG_SCHEMA).parquet(log).collect()
+                except AnalysisException:
+                    rows = []
             self._entries = sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
         return self._entries
 
@@ -272,8 +276,5 @@ class Warehouse:
         Call only when no DataFrame still reading them will be used again;
         folders staged by earlier, stopped runs are left alone.
         """
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         while self._staged:
-            path = jvm.org.apache.hadoop.fs.Path(self._staged.pop())
-            path.getFileSystem(conf).delete(path, True)
+            delete_path(self.spark, self._staged.pop())

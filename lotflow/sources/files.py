@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lotflow.schemas import AUCTION_ARCHIVE_SCHEMA
+from lotflow.session import path_exists
 
 # Delimited text that keeps every value exactly: no trimming, quotes doubled,
 # NULL written as an empty field and '' as a quoted empty field.
@@ -21,12 +21,9 @@ _CSV_OPTIONS = {
 
 def archive_scan(spark: SparkSession, path: str, schema: T.StructType = AUCTION_ARCHIVE_SCHEMA) -> DataFrame:
     """The stored archive as text, unchanged; no archive reads as empty."""
-    try:
-        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
