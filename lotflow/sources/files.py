@@ -27,8 +27,12 @@ def archive_scan(spark: SparkSession, path: str, schema: T.StructType = AUCTION_
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
-    """Write ``df`` as UTF-8 delimited text into ``path``, replacing its content."""
-    (df.write.mode("overwrite").options(**_CSV_OPTIONS)
+    """Write ``df`` as UTF-8 delimited text into the new folder ``path``.
+
+    A run replaces an earlier export by writing a fresh folder; an existing
+    folder is never overwritten.
+    """
+    (df.write.mode("errorifexists").options(**_CSV_OPTIONS)
      .option("sep", sep).option("header", str(header).lower())
      .option("emptyValue", '""').option("nullValue", "")
      .csv(path))
