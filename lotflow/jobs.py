@@ -91,6 +91,22 @@ def vehicle_report_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame
                                              RUN_TS))
 
 
+def daily_cycle_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All three daily jobs against one warehouse, auctions first, then VIN
+    statistics, then the vehicle report; rows written per job and target.
+
+    Later jobs see the rows earlier ones added (the report's new makes are
+    only those the auction job did not add)."""
+    wh = open_warehouse(spark, tables_dir)
+    pages, dealers = _pages(spark, tables_dir), _dealers(spark, tables_dir)
+    rows = []
+    for job, counts in (("auctions", auctions_job(wh, pages, RUN_TS)),
+                        ("vin_stats", vin_stats_job(wh, pages, dealers, RUN_TS)),
+                        ("vehicle_report", vehicle_report_job(wh, pages, dealers, RUN_TS))):
+        rows += [(job, target, int(n)) for target, n in counts.items()]
+    return spark.createDataFrame(rows, "job string, target string, rows bigint")
+
+
 def auctions_load_resume(spark: SparkSession, tables_dir: str, stop_after: int = 3) -> DataFrame:
     """Stop the auctions job inside its (stop_after + 1)-th table write, run it
     again, and report each table's total rows afterwards."""

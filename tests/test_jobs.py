@@ -80,3 +80,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small):
     a = A.stage_auctions(pages.coalesce(1), jobs.RUN_TS)
     b = A.stage_auctions(pages.repartition(7, F.col("page_id")), jobs.RUN_TS)
     assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
+
+
+def test_daily_cycle_shares_one_warehouse(spark, sf_small):
+    cycle = {(r.job, r.target): r.rows for r in jobs.daily_cycle_load(spark, sf_small).collect()}
+    alone = {r.target: r.rows for r in jobs.vehicle_report_daily_load(spark, sf_small).collect()}
+    auction_makes = cycle[("auctions", "car_make")]
+    assert cycle[("vehicle_report", "car_make")] <= alone["car_make"]
+    assert cycle[("vehicle_report", "car_make")] + auction_makes >= alone["car_make"]
+    assert cycle[("vin_stats", "daily_views")] == jobs.load_vin_stats_views(spark, sf_small).count()
