@@ -1,6 +1,6 @@
 """Streaming loads against a brute-force replay written in plain Python.
 
-Stored pages are dropped as files in arrival order in two rounds; the stream
+Stored pages are dropped as files in arrival order in two waves; the stream
 restarts from its checkpoint between them.
 """
 
@@ -39,12 +39,12 @@ def integer(value):
     return n if -2**31 <= n < 2**31 else None
 
 
-def drop_in_rounds(spark, pages, folder, rounds=2, chunks=4):
+def drop_in_waves(spark, pages, folder, waves=2, chunks=4):
     order = Window.orderBy("fetched_at", "page_id")
     chunked = pages.select(*FS.FEED_PAGES.fieldNames()).withColumn("_c", F.ntile(chunks).over(order))
-    per_round = chunks // rounds
-    for r in range(rounds):
-        for c in range(r * per_round + 1, (r + 1) * per_round + 1):
+    per_wave = chunks // waves
+    for w in range(waves):
+        for c in range(w * per_wave + 1, (w + 1) * per_wave + 1):
             (chunked.filter(F.col("_c") == c).drop("_c").coalesce(1)
              .write.mode("append").parquet(folder))
         yield
@@ -63,7 +63,7 @@ def test_vin_stats_stream_matches_replay(spark, tables):
     pages = jobs.table(spark, tables, "feed_pages").filter(F.col("feed") == "vin_stats")
     wh = jobs.open_warehouse(spark, tables)
     source, checkpoint = new_work_dir(spark, "t-src"), new_work_dir(spark, "t-ckpt")
-    for _ in drop_in_rounds(spark, pages, source):
+    for _ in drop_in_waves(spark, pages, source):
         FS.run_vin_stats_stream(spark, source, wh, checkpoint, jobs.RUN_TS)
     got = sorted(map(tuple, FS.rows_written_by(wh.table("daily_views"), "vin_stats").collect()), key=repr)
 
@@ -102,7 +102,7 @@ def test_auction_stream_archive_matches_replay(spark, tables):
     pages = jobs.table(spark, tables, "feed_pages").filter(F.col("feed") == "auctions")
     wh = jobs.open_warehouse(spark, tables)
     source, checkpoint = new_work_dir(spark, "t-src"), new_work_dir(spark, "t-ckpt")
-    for _ in drop_in_rounds(spark, pages, source):
+    for _ in drop_in_waves(spark, pages, source):
         FS.run_auction_archive_stream(spark, source, wh, checkpoint)
     cols = ["auction_id", "auction_start_date", "auction_end_date", "vin", "channel", "make_id", "mileage", "comments"]
     got = sorted((tuple(r) for r in wh.table("auction_archive").read().select(*cols).collect()), key=repr)
