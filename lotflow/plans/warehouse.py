@@ -176,6 +176,25 @@ class Table:
         self._record(segment, folder, "replace", rows)
         return rows
 
+    def compact(self, segment: str, files: int | None = None) -> int:
+        """Rewrite the visible rows as one segment that supersedes the others.
+
+        Appends add one segment per run; compacting keeps reads to a few
+        large files.  The rows are written to a new folder before the commit,
+        so the table is never read and overwritten at once, and the older
+        folders stay in place for storage housekeeping.
+        """
+        done = self.committed(segment)
+        if done is not None and done["kind"] == "replace":
+            return done["rows"]
+        rows = self.read()
+        if files:
+            rows = rows.repartition(files)
+        return self.replace(rows, segment)
+
+    def live_segments(self) -> int:
+        return len(self._live_entries())
+
     def drop(self, segment: str) -> None:
         """Make the table read as empty from now on."""
         if self.committed(segment) is None:

@@ -89,3 +89,23 @@ def test_daily_cycle_shares_one_warehouse(spark, sf_small):
     assert cycle[("vehicle_report", "car_make")] <= alone["car_make"]
     assert cycle[("vehicle_report", "car_make")] + auction_makes >= alone["car_make"]
     assert cycle[("vin_stats", "daily_views")] == jobs.load_vin_stats_views(spark, sf_small).count()
+
+
+def test_compaction_keeps_rows_and_supersedes_segments(spark):
+    from lotflow.plans.warehouse import Warehouse
+    from lotflow.session import new_work_dir
+
+    wh = Warehouse(spark, new_work_dir(spark, "test-compact"))
+    views = wh.table("daily_views")
+    schema = "vdp int, srp int, source string, vin string, date_occurred date, date_created timestamp_ntz"
+    first = spark.createDataFrame([(1, 2, "carguru", "V1", dt.date(2024, 1, 1), dt.datetime(2024, 1, 2))], schema)
+    second = spark.createDataFrame([(None, 5, "other", None, dt.date(2024, 1, 2), dt.datetime(2024, 1, 3))] * 2, schema)
+    views.append(first, "a")
+    views.append(second, "b")
+    before = sorted(map(repr, views.read().collect()))
+    assert views.live_segments() == 2
+    assert views.compact("c", files=1) == 3
+    assert views.live_segments() == 1
+    assert sorted(map(repr, views.read().collect())) == before
+    views.append(first, "d")
+    assert views.count() == 4
