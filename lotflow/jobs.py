@@ -39,6 +39,7 @@ WAREHOUSE_TABLES = ["car_make", "car_model", "vehicles", "odometer", "auctions",
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The input table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -81,11 +82,13 @@ def auctions_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vin_stats_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows written to each target by one VIN statistics job over every dealer-day."""
     wh = open_warehouse(spark, tables_dir)
     return _counts(spark, vin_stats_job(wh, _pages(spark, tables_dir), _dealers(spark, tables_dir), RUN_TS))
 
 
 def vehicle_report_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows written to each target by one vehicle report job over every dealer-day."""
     wh = open_warehouse(spark, tables_dir)
     return _counts(spark, vehicle_report_job(wh, _pages(spark, tables_dir), _dealers(spark, tables_dir),
                                              RUN_TS))
@@ -129,113 +132,138 @@ def auctions_load_resume(spark: SparkSession, tables_dir: str, stop_after: int =
 
 
 def make_model_catalog_refresh(spark, d):
+    """New makes and models named by either the auction or the vehicle report feed, numbered in one run."""
     return P.make_model_catalog_refresh(_pages(spark, d), _dealers(spark, d), table(spark, d, "car_make"),
                                         table(spark, d, "car_model"), RUN_TS)
 
 
 def landing_cast_rejects(spark, d):
+    """Every landing value its warehouse type cannot read, set aside instead of aborting a load."""
     return P.landing_cast_rejects(_pages(spark, d))
 
 
 def vehicle_dimension_view(spark, d):
+    """Every vehicle with its make and model names instead of ids."""
     return P.vehicle_dimension_view(table(spark, d, "vehicles"), table(spark, d, "car_make"),
                                     table(spark, d, "car_model"))
 
 
 def daily_views_by_make(spark, d):
+    """Daily detail and search views per make and source."""
     return P.daily_views_by_make(table(spark, d, "daily_views"), table(spark, d, "vehicles"),
                                  table(spark, d, "car_make"))
 
 
 def distinct_vins_approx(spark, d):
+    """Estimated distinct VINs per feed and day, for monitoring."""
     return P.distinct_vins_approx(_pages(spark, d))
 
 
 def json_document_export(spark, d):
+    """Each vehicle as one JSON document that keeps its null fields."""
     return P.json_document_export(table(spark, d, "vehicles"))
 
 
 # --- feeds ----------------------------------------------------------------------
 
 def feed_response_check(spark, d):
+    """Usable or rejected, with the reason, for every feed, dealer and day."""
     return S.feed_response_check(_pages(spark, d))
 
 
 def feed_page_cutoff(spark, d):
+    """Vehicle report pages stored before the first not-found page of their dealer-day."""
     return S.feed_page_cutoff(_pages(spark, d))
 
 
 def auction_feed_scan(spark, d):
+    """One row per listing element of every latest stored auction page."""
     return S.auction_feed_scan(_pages(spark, d))
 
 
 def vin_stats_scan(spark, d):
+    """One row per VIN statistics element of every accepted dealer-day."""
     return S.vin_stats_scan(_pages(spark, d)).select(
         "page_id", "dealer_id", "date", "pos", "vin", "vdps", "srps", "fields")
 
 
 def vehicle_report_scan(spark, d):
+    """One row per vehicle entry of the counted report pages of accepted dealer-days."""
     return S.vehicle_report_scan(_pages(spark, d))
 
 
 def dealer_first_batch_wins(spark, d):
+    """VIN statistics rows of the first dealer-day to report each VIN and day."""
     return V.dealer_first_batch_wins(_pages(spark, d), _dealers(spark, d)).select(
         "page_id", "pos", "dealer_id", "date", "vin")
 
 
 def auction_flatten(spark, d):
+    """Each listing as the 37 text fields of the landing layout."""
     return S.auction_flatten(_pages(spark, d))
 
 
 def vehicle_report_flatten(spark, d):
+    """Each report entry with vehicle information as the day and 19 text fields."""
     return S.vehicle_report_flatten(_pages(spark, d))
 
 
 def drop_missing_vehicle(spark, d):
+    """Per dealer and day, report entries kept and skipped for lacking vehicle information."""
     return S.drop_missing_vehicle(_pages(spark, d))
 
 
 def json_path_get(spark, d):
+    """Nested report fields where a missing key or object gives NULL."""
     return S.json_path_get(_pages(spark, d))
 
 
 def pack_list(spark, d):
+    """Image URLs and seller types packed into one text each."""
     return S.pack_lists(_pages(spark, d))
 
 
 def array_first_non_null(spark, d):
+    """The first non-null image URL of each listing."""
     return S.first_images(_pages(spark, d))
 
 
 # --- landing ----------------------------------------------------------------------
 
 def stamp_lineage(spark, d):
+    """Report rows stamped with their source and the load time."""
     flat = S.vehicle_report_flatten(_pages(spark, d))
     return L.stamp_lineage(flat, R.SOURCE, RUN_TS).select("page_id", "pos", "source", "date_entered")
 
 
 def rename_columns(spark, d):
+    """VIN statistics fields under their warehouse names."""
     scanned = S.vin_stats_scan(_pages(spark, d)).select("page_id", "pos", "vin", "vdps", "srps", "date")
     return L.rename_columns(scanned, VIEW_RENAMES).select("page_id", "pos", "vin", "vdp", "srp", "date_occurred")
 
 
 def select_columns(spark, d):
+    """The 22 landing columns of the vehicle report, names lower-cased, values unchanged."""
     return R.selected_rows(_pages(spark, d), RUN_TS)
 
 
 def landing_views_carguru(spark, d):
+    """The all-text VIN statistics landing table."""
     return V.landing_views_carguru(_pages(spark, d), RUN_TS)
 
 
 def landing_views_cars_com(spark, d):
+    """The 22-column all-text vehicle report landing table."""
     return R.landing_views_cars_com(_pages(spark, d), RUN_TS)
 
 
 def landing_auctions(spark, d):
+    """The all-text auction landing table of cleaned listing rows."""
     return A.landing_auctions(_pages(spark, d))
 
 
 def stringify_columns(spark, d):
+    """The view table rendered as text for a text archive."""
     return L.stringify_columns(table(spark, d, "daily_views"))
 
 
@@ -250,14 +278,17 @@ def landing_csv_export(spark, d):
 # --- uploads ----------------------------------------------------------------------
 
 def upload_csv_scan(spark, d):
+    """Records and fields of every dealer upload file, text kept exactly."""
     return U.upload_csv_scan(table(spark, d, "dealer_uploads"))
 
 
 def null_tokens(spark, d):
+    """Parsed upload fields with missing-value markers turned into NULL."""
     return U.apply_null_tokens(U.upload_csv_scan(table(spark, d, "dealer_uploads")))
 
 
 def drop_duplicate_columns(spark, d):
+    """Parsed upload fields without the later columns of a repeated header name."""
     return U.drop_duplicate_columns(U.upload_csv_scan(table(spark, d, "dealer_uploads")))
 
 
@@ -271,18 +302,22 @@ def upload_transcode(spark, d):
 # --- archives ---------------------------------------------------------------------
 
 def archive_scan(spark, d):
+    """The existing listing archive as stored."""
     return io.archive_scan(spark, f"{d}/auction_archive.parquet")
 
 
 def auction_archive_merge(spark, d):
+    """The listing archive after adding the stored pages; existing rows win."""
     return A.auction_archive_merge(io.archive_scan(spark, f"{d}/auction_archive.parquet"), _pages(spark, d))
 
 
 def vin_stats_archive_merge(spark, d):
+    """One archived VIN statistics row per dealer, day and VIN, the first received."""
     return V.vin_stats_archive_merge(_pages(spark, d))
 
 
 def report_archive_merge(spark, d):
+    """Each distinct vehicle report row once per dealer."""
     return R.report_archive_merge(_pages(spark, d))
 
 
@@ -297,6 +332,7 @@ def archive_partitioned_write(spark, d):
 
 
 def union_by_name(spark, d):
+    """Archived and new listing rows stacked by column name."""
     old = A.archive_as_text(io.archive_scan(spark, f"{d}/auction_archive.parquet")).withColumn(
         "origin", F.lit("archive"))
     new = A.landing_auctions(_pages(spark, d)).drop("page_id", "pos").withColumn("origin", F.lit("batch"))
@@ -305,16 +341,19 @@ def union_by_name(spark, d):
 
 
 def dedup_keep_first(spark, d):
+    """The earliest landing row per archive key."""
     return A.dedup_keep_first(_pages(spark, d))
 
 
 def dedup_all_columns(spark, d):
+    """Vehicle report landing rows collapsed when equal in every column, with counts."""
     landing = R.landing_views_cars_com(_pages(spark, d), RUN_TS)
     return R.dedup_landing(landing).select(
         "vin", "date_occurred", "classifiedadid", "stocknumber", "srp", "vdp", "sellernotes", "n")
 
 
 def archive_counts(spark, d):
+    """VINs in the listing archive before and after the merge, and batch rows, for the run log."""
     archive = io.archive_scan(spark, f"{d}/auction_archive.parquet")
     pages = _pages(spark, d)
     existing = archive.filter(F.col("vin").isNotNull() & (F.col("vin") != "nan")).count()
@@ -332,18 +371,22 @@ def _staged(spark, d):
 
 
 def stage_auctions(spark, d):
+    """Partial listing rows merged and typed per raw key and batch."""
     return _staged(spark, d)
 
 
 def auction_typed_projection(spark, d):
+    """Each landing listing row typed on its own values."""
     return A.auction_typed_projection(_pages(spark, d), RUN_TS)
 
 
 def first_non_null_merge(spark, d):
+    """Per report VIN, the first non-null make, model and year, each chosen separately."""
     return R.first_non_null_merge(R.landing_with_batch(_pages(spark, d), _dealers(spark, d), RUN_TS))
 
 
 def max_survivorship(spark, d):
+    """Per auctioned VIN, each attribute's largest value."""
     staged = _staged(spark, d).filter(F.col("vin").isNotNull())
     cols = ["engine_description", "exterior_color", "fuel_type", "int_upholstery", "interior_color",
             "transmission", "model_year", "frame_damage", "salvage_title"]
@@ -351,15 +394,18 @@ def max_survivorship(spark, d):
 
 
 def any_true(spark, d):
+    """Per auctioned VIN, whether any listing says air conditioning or prior paint."""
     staged = _staged(spark, d).filter(F.col("vin").isNotNull())
     return M.any_true(staged, "vin", ["has_air_conditioner", "prior_paint"])
 
 
 def distinct_rows(spark, d):
+    """Distinct normalised make and model pairs of the staged listings."""
     return A.distinct_make_models(_staged(spark, d))
 
 
 def require_not_null(spark, d):
+    """Staged listings with both a VIN and an odometer reading."""
     return _staged(spark, d).dropna(subset=["vin", "reading"]).select("vin", "reading", "sale_date")
 
 
@@ -378,48 +424,57 @@ def _distinct_texts(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def sanitize_text(spark, d):
+    """Listing comments cleaned for caret-delimited text."""
     return _flat(spark, d).select("page_id", "pos", fn.sanitize_text("comments", A.DELIMITER).alias("clean"))
 
 
 def normalize_name(spark, d):
+    """Make names as the warehouse compares them."""
     raw = _distinct_texts(_flat(spark, d), ["make_id"])
     return raw.select("raw", fn.normalize_name("raw").alias("name"))
 
 
 def parse_us_date(spark, d):
+    """Sale-date texts read as dates."""
     raw = _distinct_texts(_flat(spark, d), ["sale_date"])
     parsed = fn.parse_us_date("raw")
     return raw.select("raw", parsed.alias("sale_date"), parsed.isNotNull().alias("ok"))
 
 
 def parse_timestamp(spark, d):
+    """Auction start and end texts read as local timestamps."""
     raw = _distinct_texts(_flat(spark, d), ["auction_start_date", "auction_end_date"])
     return raw.select("raw", fn.parse_timestamp("raw").alias("ts"))
 
 
 def parse_integer(spark, d):
+    """View-count texts read as integers."""
     raw = _distinct_texts(S.vin_stats_scan(_pages(spark, d)), ["vdps", "srps"])
     value = fn.parse_integer("raw")
     return raw.select("raw", value.alias("value"), value.isNotNull().alias("ok"))
 
 
 def parse_boolean(spark, d):
+    """Listing flag texts read as booleans."""
     raw = _distinct_texts(_flat(spark, d), ["as_is", "certified", "has_air_conditioning", "salvage"])
     return raw.select("raw", fn.parse_boolean("raw").alias("value"))
 
 
 def parse_money(spark, d):
+    """Buy-now price texts read as amounts in cents."""
     raw = _distinct_texts(_flat(spark, d), ["buy_now_price"])
     return raw.select("raw", fn.parse_money("raw").alias("amount"))
 
 
 def odometer_miles(spark, d):
+    """Odometer value and unit pairs as readings in miles."""
     pairs = A.landing_auctions(_pages(spark, d)).select("mileage", "odometer_units").distinct()
     return pairs.select("mileage", "odometer_units",
                         fn.odometer_miles("mileage", "odometer_units").alias("reading"))
 
 
 def flag_to_date(spark, d):
+    """Frame-damage and salvage flags as the run date when set."""
     rows = A.landing_auctions(_pages(spark, d))
     return rows.select("page_id", "pos",
                        fn.flag_to_date("frame_damage", RUN_DATE).alias("frame_damage"),
@@ -427,20 +482,24 @@ def flag_to_date(spark, d):
 
 
 def flag_to_boolean(spark, d):
+    """The prior-paint flag as a boolean."""
     rows = A.landing_auctions(_pages(spark, d))
     return rows.select("page_id", "pos", fn.flag_to_boolean("prior_paint").alias("prior_paint"))
 
 
 def unpack_list(spark, d):
+    """Packed image text split back into a list."""
     rows = A.landing_auctions(_pages(spark, d))
     return rows.select("page_id", "pos", fn.unpack_list("images").alias("image_list"))
 
 
 def sentinel_coalesce(spark, d):
+    """The six-part matching key of each published listing."""
     return A.sentinel_coalesce(table(spark, d, "auctions"))
 
 
 def audit_columns(spark, d):
+    """Report make names stamped with type and creation times."""
     landing = R.landing_views_cars_com(_pages(spark, d), RUN_TS)
     names = (landing.filter(F.col("vehiclemake").isNotNull())
              .select(fn.normalize_name("vehiclemake").alias("name")).distinct())
@@ -455,14 +514,17 @@ def _report_landing(spark, d):
 
 
 def load_auction_makes(spark, d):
+    """New makes named by the staged listings."""
     return A.load_auction_makes(_staged(spark, d), table(spark, d, "car_make"), RUN_TS)
 
 
 def assign_surrogate_keys(spark, d):
+    """Ids given to the new makes, after the largest existing id."""
     return load_auction_makes(spark, d).select("name", "id_car_make")
 
 
 def load_auction_models(spark, d):
+    """New models of known makes named by the staged listings."""
     return A.load_auction_models(_staged(spark, d), table(spark, d, "car_make"), table(spark, d, "car_model"),
                                  RUN_TS)
 
@@ -475,20 +537,24 @@ def _auction_dimensions(spark, d, staged):
 
 
 def load_auction_vehicles(spark, d):
+    """One new vehicle row per auctioned VIN."""
     staged = _staged(spark, d)
     makes, models = _auction_dimensions(spark, d, staged)
     return A.load_auction_vehicles(staged, makes, models, table(spark, d, "vehicles"), RUN_TS)
 
 
 def load_odometer(spark, d):
+    """New odometer readings from the staged listings."""
     return A.load_odometer(_staged(spark, d), table(spark, d, "odometer"))
 
 
 def load_auctions(spark, d):
+    """New published listings."""
     return A.load_auctions(_staged(spark, d), table(spark, d, "auctions"), RUN_TS)
 
 
 def load_vin_stats_views(spark, d):
+    """New daily VIN statistics views."""
     return V.load_vin_stats_views(_pages(spark, d), _dealers(spark, d), table(spark, d, "daily_views"), RUN_TS)
 
 
@@ -503,15 +569,18 @@ def table_append(spark, d):
 
 
 def load_report_makes(spark, d):
+    """New makes named by the vehicle report."""
     return R.load_report_makes(_report_landing(spark, d), table(spark, d, "car_make"), RUN_TS)
 
 
 def load_report_models(spark, d):
+    """New models of known makes named by the vehicle report."""
     return R.load_report_models(_report_landing(spark, d), table(spark, d, "car_make"),
                                 table(spark, d, "car_model"), RUN_TS)
 
 
 def load_report_vehicles(spark, d):
+    """New vehicles seen in the vehicle report."""
     landing = _report_landing(spark, d)
     car_make, car_model = table(spark, d, "car_make"), table(spark, d, "car_model")
     new_makes = stage(R.load_report_makes(landing, car_make, RUN_TS), "new-makes")
@@ -521,42 +590,50 @@ def load_report_vehicles(spark, d):
 
 
 def load_report_views(spark, d):
+    """New daily vehicle report views."""
     return R.load_report_views(_report_landing(spark, d), table(spark, d, "daily_views"))
 
 
 # --- joins -----------------------------------------------------------------------------
 
 def anti_join_exact(spark, d):
+    """Report VINs the vehicle table lacks under exactly the same text."""
     vins = (R.landing_views_cars_com(_pages(spark, d), RUN_TS).select("vin")
             .filter(F.col("vin").isNotNull()).distinct())
     return M.anti_join_exact(vins, table(spark, d, "vehicles"), ["vin"])
 
 
 def anti_join_normalized(spark, d):
+    """Staged VINs the vehicle table lacks in any letter case."""
     vins = _staged(spark, d).select("vin").filter(F.col("vin").isNotNull()).distinct()
     return M.anti_join_normalized(vins, table(spark, d, "vehicles"), "vin")
 
 
 def anti_join_scoped(spark, d):
+    """VIN statistics days not yet loaded for that source."""
     landing = V.landing_views_carguru(_pages(spark, d), RUN_TS)
     pairs = landing.select("vin", F.col("date_occurred").cast("date").alias("date_occurred")).distinct()
     return M.anti_join_scoped(pairs, table(spark, d, "daily_views"), ["vin", "date_occurred"], V.SOURCE)
 
 
 def anti_join_null_safe(spark, d):
+    """Staged listing keys not yet published, NULLs matched through sentinels."""
     return A.anti_join_null_safe(_staged(spark, d), table(spark, d, "auctions"))
 
 
 def make_lookup(spark, d):
+    """Each staged make text with its make id."""
     makes = _staged(spark, d).select("make").filter(F.col("make").isNotNull()).distinct()
     return K.make_lookup(makes, "make", table(spark, d, "car_make")).select("make", "id_car_make")
 
 
 def make_model_dimension(spark, d):
+    """Every model with its make's id and name."""
     return K.make_model_dimension(table(spark, d, "car_make"), table(spark, d, "car_model"))
 
 
 def make_model_lookup(spark, d):
+    """Each report VIN's make and model ids."""
     merged = R.first_non_null_merge(_report_landing(spark, d)).filter(F.col("vin").isNotNull())
     return K.make_model_lookup(merged, "make", "model", table(spark, d, "car_make"),
                                table(spark, d, "car_model")).select("vin", "make_id", "model_id")
