@@ -17,48 +17,59 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-ROUNDS = 40
+#: Share of a length's count that one round may cover, and rounds at most.
+SHARE = 0.03
+ROUNDS = 200
+#: How fast a length's price falls as it is covered ahead of the others.
+STEP = 10.0
 #: Configurations worth less than this share of a round's best one are not used.
 NEAR_BEST = 0.999
-#: How strongly a round's coverage lowers a length's weight.
-STEP = 20.0
 
 #: A configuration's lengths, longest first, and how many bins use it.
 Plan = list[tuple[tuple[int, ...], int]]
 
 
 def _knapsack(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Best total price for every capacity, and the place of a length that ends a best filling (-1: none)."""
+    """Best total price for every capacity, and the place of the longest length that ends such a filling (-1: none)."""
     best, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
+    fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right").tolist()
+    backwards, prices = lengths[::-1], prices[::-1]
     for room in range(int(lengths[0]), capacity + 1):
-        values = best[room - lengths[:fitting[room]]] + prices[:fitting[room]]
+        skip = len(lengths) - fitting[room]
+        values = best[room - backwards[skip:]] + prices[skip:]
         k = int(values.argmax())
-        best[room], last[room] = values[k], k
+        best[room], last[room] = values[k], fitting[room] - 1 - k
     return best, last
 
 
+def _fillings(firsts: np.ndarray, lengths: np.ndarray, last: np.ndarray, capacity: int) -> np.ndarray:
+    """The best configuration with each first length: a row of places, -1 after its end."""
+    columns, room = [firsts], capacity - lengths[firsts]
+    while (held := last[room]).max() >= 0:
+        columns.append(held)
+        room = room - np.where(held >= 0, lengths[held], 0)
+    return np.sort(np.stack(columns, axis=1), axis=1)[:, ::-1]
+
+
 def fractional_uses(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> dict[tuple[int, ...], float]:
     """Configurations (places of their lengths) and how often the program uses them."""
-    weights, uses, covered = lengths * counts / capacity, defaultdict(float), np.zeros(len(lengths))
+    uses, covered = defaultdict(float), np.zeros(len(lengths))
     for _ in range(ROUNDS):
-        prices = weights / counts
+        if not (wanting := covered < 1 - 1e-9).any():
+            break
+        prices = np.where(wanting, lengths * np.exp(-STEP * (covered - covered[wanting].mean())), 0.0)
         best, last = _knapsack(lengths, prices, capacity)
-        worth = prices + best[capacity - lengths]
-        gained = np.zeros(len(lengths))
-        for first in np.flatnonzero(worth >= NEAR_BEST * best[capacity]).tolist():
-            held, room = [first], capacity - int(lengths[first])
-            while last[room] >= 0:
-                held.append(int(last[room]))
-                room -= int(lengths[held[-1]])
-            held = Counter(held)
-            often = counts[first] / held[first] / ROUNDS
-            uses[tuple(sorted(held.elements(), reverse=True))] += often
-            for k, n in held.items():
-                gained[k] += n * often
-        covered += gained
-        weights *= np.exp(-STEP * gained / counts)
-        weights /= weights.sum()
+        worth = np.where(wanting, prices + best[capacity - lengths], 0.0)
+        firsts = np.flatnonzero(worth >= NEAR_BEST * worth.max())
+        fillings = _fillings(firsts, lengths, last, capacity)
+        often = (1 - covered[firsts]) * counts[firsts] / (fillings == firsts[:, None]).sum(axis=1)
+        held = fillings >= 0
+        gained = np.bincount(fillings[held], np.broadcast_to(often[:, None], held.shape)[held], len(lengths)) / counts
+        touched = wanting & (gained > 0)
+        scale = (np.minimum(SHARE, 1 - covered[touched]) / gained[touched]).min()
+        covered += scale * gained
+        for row, n in zip(fillings.tolist(), (scale * often).tolist()):
+            uses[tuple(k for k in row if k >= 0)] += n
     return uses
 
 
