@@ -40,7 +40,7 @@ PREDECESSORS = 4
 #: Tables of up to this many rows (of some 50 bytes) are sent to every task; larger ones are shuffled.
 SENT_ROWS = 1_000_000
 
-_BLANKS = r"[\x20\x09-\x0D]+"
+_BLANKS = "\t\r\x0b\x0c"
 
 
 def _sized(rows: DataFrame) -> DataFrame:
@@ -50,8 +50,8 @@ def _sized(rows: DataFrame) -> DataFrame:
 
 def _words(line: Column) -> Column:
     """The hashes of a line's different words."""
-    words = F.filter(F.split(F.lower(line), _BLANKS), lambda word: word != "")
-    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+    words = F.split(F.translate(F.lower(line), _BLANKS, " " * len(_BLANKS)), " ")
+    return F.array_distinct(F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word)))
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -101,9 +101,10 @@ def _entries(lines: DataFrame, rarity: bytes) -> DataFrame:
                                                word.bitwiseAND(F.lit(63)).cast("int")))
 
     n = F.size("words")
-    prefix = n - F.ceil(SIMILARITY * n - 1e-9).cast("int") + 1
+    prefix = F.when(n >= MIN_WORDS, n - F.ceil(SIMILARITY * n - 1e-9).cast("int") + 1).otherwise(0)
     return (lines.select("first", n.alias("n"), F.aggregate("words", F.lit(0).cast("long"), toggled).alias("sketch"),
-                         F.posexplode(F.slice(F.array_sort(F.transform("words", key)), F.lit(1), prefix)).alias("i", "word"))
+                         F.slice(F.sort_array(F.transform("words", key)), F.lit(1), prefix).alias("rarest"))
+            .select("first", "n", "sketch", F.posexplode("rarest").alias("i", "word"))
             .select("word", F.struct("first", "n", "i", "sketch").alias("entry")))
 
 
@@ -136,7 +137,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     rest = docs.join(_sized(exact), "at", "left").select(
         "rank", "at", "gone", F.posexplode(F.split("text", "\n")).alias("no", "line"))
     rest = rest.where(F.col("gone").isNull() | ~F.array_contains("gone", F.col("no"))).select(
-        F.struct("rank", "at", "no").alias("first"), _words(F.col("line")).alias("words")).where(F.size("words") >= MIN_WORDS)
+        F.struct("rank", "at", "no").alias("first"), _words(F.col("line")).alias("words"))
     in_order = Window.partitionBy("word").orderBy("entry.first")
     met = F.array(F.first("entry").over(in_order), *[F.lag("entry", k).over(in_order) for k in range(1, PREDECESSORS + 1)])
     lists = _entries(rest, _rarity(rest)).select(
