@@ -81,12 +81,13 @@ def _repeats(docs: DataFrame) -> DataFrame:
 def _rarity(lines: DataFrame) -> bytes:
     """How common the words of each hash bucket are: a byte per bucket, on a logarithmic scale up to 127."""
     buckets = lines.sparkSession.range(RARITY_BUCKETS).select(F.col("id").alias("bucket"), F.lit(0).alias("n"))
-    counts = (lines.select(F.explode("words").alias("word"))
+    # The outer form keeps Spark from computing the words once more to drop empty arrays early.
+    counts = (lines.select(F.explode_outer("words").alias("word")).where("word is not null")
               .select(F.pmod("word", F.lit(RARITY_BUCKETS)).alias("bucket"), F.lit(1).alias("n"))
               .union(buckets).groupBy("bucket").agg(F.sum("n").alias("n")))
     level = F.char(F.least(F.lit(127), 1 + F.floor(4 * F.log(F.col("n") + 1.0)))).alias("level")
     runs = counts.groupBy(F.shiftright("bucket", 10).alias("run")).agg(
-        F.array_join(F.array_sort(F.collect_list(F.struct("bucket", level))).getField("level"), "").alias("levels"))
+        F.array_join(F.sort_array(F.collect_list(F.struct("bucket", level))).getField("level"), "").alias("levels"))
     return "".join(r.levels for r in runs.orderBy("run").collect()).encode()
 
 
@@ -104,7 +105,7 @@ def _entries(lines: DataFrame, rarity: bytes) -> DataFrame:
     prefix = F.when(n >= MIN_WORDS, n - F.ceil(SIMILARITY * n - 1e-9).cast("int") + 1).otherwise(0)
     return (lines.select("first", n.alias("n"), F.aggregate("words", F.lit(0).cast("long"), toggled).alias("sketch"),
                          F.slice(F.sort_array(F.transform("words", key)), F.lit(1), prefix).alias("rarest"))
-            .select("first", "n", "sketch", F.posexplode("rarest").alias("i", "word"))
+            .select("first", "n", "sketch", F.posexplode_outer("rarest").alias("i", "word")).where("word is not null")
             .select("word", F.struct("first", "n", "i", "sketch").alias("entry")))
 
 
