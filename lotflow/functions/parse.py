@@ -1,7 +1,7 @@
 """Readers that turn landing text into warehouse types.
 
 Each one returns NULL for text it cannot read, so a bad value never aborts a
-load; :mod:`lotflow.plans.rejects` lists such values for review.
+load; :mod:`lotflow.plans.reports` lists such values for review.
 """
 
 from __future__ import annotations
@@ -27,11 +27,11 @@ MILE_UNITS = ("mi", "hr")
 TEXT_SENTINEL = ""
 TIMESTAMP_SENTINEL = dt.datetime(2020, 1, 1, 0, 0, 0)
 
-_US_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
-_ISO_TS = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)(?:Z|[+-]\d{2}(?::?\d{2})?)?)?$"
-_US_TS = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}$"
-_INTEGER = r"^ *[+-]?\d+ *$"
-_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+_US_DATE = r"^\d{1,2}/\d{1,2}/\d{4}\z"
+_ISO_TS = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)(?:Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
+_US_TS = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}:\d{2}:\d{2})\z"
+_INTEGER = r"^ *[+-]?\d+ *\z"
+_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def parse_us_date(c: Column | str) -> Column:
@@ -49,7 +49,7 @@ def parse_timestamp(c: Column | str) -> Column:
     day = F.regexp_extract(t, _ISO_TS, 1)
     clock = F.regexp_extract(t, _ISO_TS, 2)
     iso = F.concat(day, F.lit(" "), F.when(clock == "", F.lit("00:00:00")).otherwise(clock))
-    us = F.try_to_timestamp(t, F.lit("M/d/yyyy H:mm:ss")).cast("timestamp_ntz")
+    us = F.regexp_replace(t, _US_TS, "$3-$1-$2 $4").try_cast("timestamp_ntz")
     return (F.when(t.rlike(_ISO_TS), iso.try_cast("timestamp_ntz"))
             .when(t.rlike(_US_TS), us))
 

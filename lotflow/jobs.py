@@ -59,12 +59,13 @@ def _dealers(spark, d):
     return table(spark, d, "dealers")
 
 
-def open_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """A fresh warehouse seeded with the given tables; the listing archive is
-    stored with one row per key (the first in stored order)."""
+def open_warehouse(spark: SparkSession, tables_dir: str, listings: bool = True) -> Warehouse:
+    """A fresh warehouse seeded with the given tables; the listing archive, for
+    jobs that need it, is stored with one row per key (the first in stored order)."""
     wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
     seed: dict = {name: f"{tables_dir.rstrip('/')}/{name}.parquet" for name in WAREHOUSE_TABLES}
-    seed["auction_archive"] = A.dedup_archive(io.archive_scan(spark, f"{tables_dir}/auction_archive.parquet"))
+    if listings:
+        seed["auction_archive"] = A.dedup_archive(io.archive_scan(spark, f"{tables_dir}/auction_archive.parquet"))
     wh.seed(seed)
     return wh
 
@@ -83,13 +84,13 @@ def auctions_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vin_stats_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows written to each target by one VIN statistics job over every dealer-day."""
-    wh = open_warehouse(spark, tables_dir)
+    wh = open_warehouse(spark, tables_dir, listings=False)
     return _counts(spark, vin_stats_job(wh, _pages(spark, tables_dir), _dealers(spark, tables_dir), RUN_TS))
 
 
 def vehicle_report_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows written to each target by one vehicle report job over every dealer-day."""
-    wh = open_warehouse(spark, tables_dir)
+    wh = open_warehouse(spark, tables_dir, listings=False)
     return _counts(spark, vehicle_report_job(wh, _pages(spark, tables_dir), _dealers(spark, tables_dir),
                                              RUN_TS))
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotflow.session import stage
+
 from lotflow.functions.parse import sentinel_text, sentinel_timestamp
 
 
@@ -160,9 +162,10 @@ def sequential_ids(df: DataFrame, order: Sequence[str | Column], start: Column |
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols)))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # Stored once: another look at ``ranged`` may sample other range bounds.
+    local = stage(ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols))), "numbered")
+    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))

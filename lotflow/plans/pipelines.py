@@ -4,9 +4,9 @@ Each job covers every dealer and day it is given in one run.  Bodies are
 parsed once into a staged table; the archive, the landing table and every
 insert read that table.  Tables are written in dependency order (makes,
 models, vehicles, then facts), each as one committed segment keyed by the
-run time, so a job stopped at any point is finished by running it again with
-the same inputs and run time, and a run over inputs already loaded adds
-nothing.
+run time and the input, so a job stopped at any point is finished by running
+it again with the same inputs and run time.  Other inputs load as a new run,
+whatever their run time, and inputs already loaded add nothing.
 """
 
 from __future__ import annotations
@@ -32,8 +32,13 @@ from lotflow.sources.feeds import day_checks, page_meta
 StopHook = Callable[[str], None]
 
 
-def _tag(run_ts: dt.datetime) -> str:
-    return run_ts.strftime("%Y%m%dT%H%M%S")
+def _tag(run_ts: dt.datetime, *inputs: DataFrame) -> str:
+    """Names a run by its time and by the rows it reads."""
+    marks = []
+    for rows in inputs:
+        n, total = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+        marks.append(f"{n:x}-{int(total or 0) % (1 << 64):016x}")
+    return "-".join([run_ts.strftime("%Y%m%dT%H%M%S"), *marks])
 
 
 def _append(table: Table, name: str, segment: str, build: Callable[[], DataFrame],
@@ -72,21 +77,23 @@ def published_in_range(auctions: DataFrame, staged: DataFrame) -> DataFrame:
     return auctions.filter(end.between(local_timestamp(lo), local_timestamp(hi)) | end.isNull())
 
 
-def _page_checks(wh: Warehouse, pages: DataFrame, feed: str, tag: str) -> tuple[DataFrame, int]:
+def _page_checks(wh: Warehouse, pages: DataFrame, feed: str, run_ts: dt.datetime,
+                 *others: DataFrame) -> tuple[DataFrame, int, str]:
     """Stage the page metadata of ``feed`` once (one small row per page) and
-    quarantine its rejected dealer-days; returns the metadata and the count."""
-    meta = wh.stage(page_meta(pages, [feed]), f"{tag}-{feed}-pages")
+    quarantine its rejected dealer-days; returns the metadata, the count and
+    the run's name, which also depends on the ``others`` inputs."""
+    meta = wh.stage(page_meta(pages, [feed]), f"{feed}-pages")
+    tag = _tag(run_ts, meta, *others)
     table = wh.table("rejected_days")
     rejected = _append(table, "rejected_days", f"{tag}-{feed}-rejects",
                        lambda: day_checks(meta).filter(~F.col("accepted")), None)
-    return meta, rejected
+    return meta, rejected, tag
 
 
 def auctions_job(wh: Warehouse, pages: DataFrame, run_ts: dt.datetime,
                  stop: StopHook | None = None) -> dict[str, int]:
     """Stored auction pages to the archive, the landing table and five tables."""
-    tag = _tag(run_ts)
-    meta, rejected = _page_checks(wh, pages, "auctions", tag)
+    meta, rejected, tag = _page_checks(wh, pages, "auctions", run_ts)
     counts = {"rejected_days": rejected}
 
     landing = wh.stage(A.landing_rows(pages, meta), f"{tag}-auction-landing")
@@ -126,8 +133,7 @@ def auctions_job(wh: Warehouse, pages: DataFrame, run_ts: dt.datetime,
 def vin_stats_job(wh: Warehouse, pages: DataFrame, dealers: DataFrame, run_ts: dt.datetime,
                   stop: StopHook | None = None) -> dict[str, int]:
     """Stored VIN statistics of every dealer-day to the archive, landing and views."""
-    tag = _tag(run_ts)
-    meta, rejected = _page_checks(wh, pages, "vin_stats", tag)
+    meta, rejected, tag = _page_checks(wh, pages, "vin_stats", run_ts, dealers)
     counts = {"rejected_days": rejected}
     scanned = wh.stage(V.scan_with_batch(pages, dealers, meta), f"{tag}-vin-stats-scan")
 
@@ -136,7 +142,8 @@ def vin_stats_job(wh: Warehouse, pages: DataFrame, dealers: DataFrame, run_ts: d
 
     def new_archive_rows() -> DataFrame:
         first = V.first_received(scanned).withColumn("date", F.date_format("date", "yyyy-MM-dd"))
-        return anti_join(first, days_of(archive.read(), "date", first, "date"), keys, null_safe=True)
+        days = scanned.select(F.date_format("date", "yyyy-MM-dd").alias("date"))
+        return anti_join(first, days_of(archive.read(), "date", days, "date"), keys, null_safe=True)
 
     _append(archive, "vin_stats_archive", f"{tag}-vin-stats-archive", new_archive_rows, stop)
     counts["vin_stats_archive"] = archive.count()
@@ -157,16 +164,16 @@ def vin_stats_job(wh: Warehouse, pages: DataFrame, dealers: DataFrame, run_ts: d
 def vehicle_report_job(wh: Warehouse, pages: DataFrame, dealers: DataFrame, run_ts: dt.datetime,
                        stop: StopHook | None = None) -> dict[str, int]:
     """Paged vehicle reports of every dealer-day to the archive, landing and four tables."""
-    tag = _tag(run_ts)
-    meta, rejected = _page_checks(wh, pages, "vehicle_report", tag)
+    meta, rejected, tag = _page_checks(wh, pages, "vehicle_report", run_ts, dealers)
     counts = {"rejected_days": rejected}
     flat = wh.stage(R.flattened_with_batch(pages, dealers, meta), f"{tag}-report-flat")
 
     archive = wh.table("report_archive")
 
     def new_archive_rows() -> DataFrame:
-        rows = R.archive_rows(flat).dropDuplicates()
-        return anti_join(rows, archive.read(), R.ARCHIVE_COLUMNS, null_safe=True)
+        rows = R.archive_rows(flat)
+        return anti_join(rows.dropDuplicates(), days_of(archive.read(), "date", rows, "date"),
+                         R.ARCHIVE_COLUMNS, null_safe=True)
 
     _append(archive, "report_archive", f"{tag}-report-archive", new_archive_rows, stop)
     counts["report_archive"] = archive.count()

@@ -19,7 +19,6 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,10 +62,8 @@ class Table:
             log = f"{self.path}/_commits"
             rows = []
             if path_exists(self.spark, log):
-                try:
-                    rows = self.spark.read.schema(_LOG_SCHEMA).parquet(log).collect()
-                except AnalysisException:
-                    rows = []
+                # A log that cannot be read stops the job; the table is not taken for empty.
+                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(log).collect()
             self._entries = sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
         return self._entries
 

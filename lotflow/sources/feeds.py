@@ -26,10 +26,17 @@ PAGE_KEY = DAY_KEY + ["page_no"]
 META = ["page_id", "feed", "dealer_id", "request_date", "page_no", "status", "fetched_at"]
 
 
+# A JSON number and all that lies before it since the last one, strings whole.
+_BARE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def parse_body(feed: str, body: Column | str = "body") -> Column:
-    """Parse a stored body of ``feed`` with its declared schema."""
+    """Parse a stored body of ``feed`` with its declared schema, all of it text.
+
+    Bare numbers are quoted first, so they keep their digits as sent (``1.50``, ``1e3``).
+    """
     body = F.col(body) if isinstance(body, str) else body
-    return F.from_json(body, BODY_SCHEMAS[feed])
+    return F.from_json(F.regexp_replace(body, _BARE_NUMBER, '$1"$2"'), BODY_SCHEMAS[feed])
 
 
 def _list_of(feed: str, parsed: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lotflow.schemas import AUCTION_ARCHIVE_SCHEMA
-from lotflow.session import path_exists
+from lotflow.session import path_exists, stage
 
 # Delimited text that keeps every value exactly: no trimming, quotes doubled,
 # NULL written as an empty field and '' as a quoted empty field.
@@ -20,9 +20,12 @@ _CSV_OPTIONS = {
 
 
 def archive_scan(spark: SparkSession, path: str, schema: T.StructType = AUCTION_ARCHIVE_SCHEMA) -> DataFrame:
-    """The stored archive as text, unchanged; no archive reads as empty."""
+    """The stored archive as text, unchanged; no archive reads as an empty one.
+
+    The empty one is a stored table too, so that the files' order can be asked for.
+    """
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return stage(spark.createDataFrame([], schema), "no-archive")
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 

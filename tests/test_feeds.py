@@ -6,6 +6,8 @@ Every body, dealer id and VIN below is made up for the test.
 import datetime as dt
 import json
 
+import pytest
+
 from lotflow.plans import auctions as A
 from lotflow.plans import vehicle_report as R
 from lotflow.plans import vin_stats as V
@@ -122,3 +124,17 @@ def test_report_landing_dates(spark):
     assert {r.date_occurred for r in landing} == {"2024-01-01 00:00:00"}
     assert {r.date_entered for r in landing} == {"2024-04-01 06:30:00"}
     assert {r.vehiclemake for r in landing} == {" ford", None}
+
+
+@pytest.mark.parametrize("feed, body, leaf", [
+    ("auctions", '{"listings": [{"vehicleInformation": {"mileage": %s}}]}', "listings[0].vehicleInformation.mileage"),
+    ("vin_stats", '{"vin_stats": [{"vdps": %s, "vin": "a \\" 7.10"}]}', "vin_stats[0]['vdps']"),
+    ("vehicle_report", '{"TotalMetricsResult": {"vehicleDetailsResult": [{"vehicleInfo": {"listingPrice": %s}}]}}',
+     "TotalMetricsResult.vehicleDetailsResult[0].vehicleInfo.listingPrice")])
+def test_numbers_keep_their_digits(spark, feed, body, leaf):
+    from lotflow.sources.feeds import parse_body
+
+    numbers = ["1.50", "1e3", "12000.00", "-7", "1234567890123456789012345"]
+    pages = spark.createDataFrame([(body % n,) for n in numbers], "body string").coalesce(1)
+    found = pages.select(parse_body(feed).alias("b")).selectExpr(f"b.{leaf} as v").collect()
+    assert [r.v for r in found] == numbers

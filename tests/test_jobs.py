@@ -109,3 +109,31 @@ def test_compaction_keeps_rows_and_supersedes_segments(spark):
     assert sorted(map(repr, views.read().collect())) == before
     views.append(first, "d")
     assert views.count() == 4
+
+
+@pytest.mark.parametrize("job", ["auctions", "vin_stats", "vehicle_report"])
+def test_new_pages_load_under_a_repeated_run_time(spark, sf_small, pages, job):
+    dealers = jobs.table(spark, sf_small, "dealers")
+    early = pages.where("request_date < '2024-02-15'")
+
+    def load(wh, rows, run_ts):
+        if job == "auctions":
+            return PL.auctions_job(wh, rows, run_ts)
+        return getattr(PL, f"{job}_job")(wh, rows, dealers, run_ts)
+
+    results = []
+    for hours in (0, 1):
+        wh = jobs.open_warehouse(spark, sf_small, listings=False)
+        load(wh, early, jobs.RUN_TS)
+        results.append(load(wh, pages, jobs.RUN_TS + dt.timedelta(hours=hours)))
+    assert results[0] == results[1]
+    assert results[0]["daily_views" if job != "auctions" else "auctions"] > 0
+
+
+def test_jobs_start_without_an_archive(spark, sf_small, tmp_path):
+    for name in ("feed_pages", "dealers", *jobs.WAREHOUSE_TABLES):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf_small}/{name}.parquet")
+    merged = jobs.auction_archive_merge(spark, str(tmp_path)).count()
+    counts = {r.target: r.rows for r in jobs.auctions_daily_load(spark, str(tmp_path)).collect()}
+    assert counts["auction_archive"] == merged > 0
+    assert jobs.archive_counts(spark, str(tmp_path)).count() == 1

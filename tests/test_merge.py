@@ -94,3 +94,14 @@ def test_union_by_name(spark):
 def test_dedup_all_columns_counts(spark):
     df = spark.createDataFrame([("a", None), ("a", None), ("b", "1")], "x string, y string")
     assert rows(M.dedup_all_columns(df, count_as="n"), "x", "y", "n") == [("a", None, 2), ("b", "1", 1)]
+
+
+def test_ids_are_dense_with_extra_columns(spark):
+    from pyspark.sql import functions as F
+
+    from lotflow.operators.merge import sequential_ids
+
+    rows = spark.range(2_000_000).select(F.xxhash64("id").alias("k"), F.col("id").alias("extra"))
+    ids = sequential_ids(rows, ["k"], 0, "n", partitions=16)
+    assert tuple(ids.agg(F.count_distinct("n"), F.min("n"), F.max("n"), F.count("*")).first()) == (
+        2_000_000, 1, 2_000_000, 2_000_000)
