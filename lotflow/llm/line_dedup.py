@@ -141,16 +141,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         F.struct("rank", "at", "no").alias("first"), _words(F.col("line")).alias("words"))
     in_order = Window.partitionBy("word").orderBy("entry.first")
     met = F.array(F.first("entry").over(in_order), *[F.lag("entry", k).over(in_order) for k in range(1, PREDECESSORS + 1)])
+    # A list is long if some line of it has more predecessors than are met at once.
+    long_list = F.col("nth") > PREDECESSORS + 1
+    for nth in range(1, PREDECESSORS + 2):
+        long_list = long_list | ((F.col("nth") == nth) & F.col("later")[PREDECESSORS + 1 - nth].isNotNull())
+    later = F.array(*[F.lead("word", k).over(in_order) for k in range(1, PREDECESSORS + 2)])
     lists = _entries(rest, _rarity(rest)).select(
-        "word", "entry", F.row_number().over(in_order).alias("nth"), met.alias("met"),
-        F.lead("word").over(in_order).isNotNull().alias("followed")).where("nth > 1 or followed")
-    lists = stage(lists.select("word", "entry", "nth", F.filter(
+        "word", "entry", F.row_number().over(in_order).alias("nth"), met.alias("met"), later.alias("later"))
+    lists = lists.select("word", "entry", "nth", long_list.alias("long"), F.filter(
         "met", lambda other: other.isNotNull() & (other["first"] < F.col("entry.first"))
-        & _may_match(F.col("entry"), other)).getField("first").alias("met")), "word-lists")
+        & _may_match(F.col("entry"), other)).getField("first").alias("met"))
+    lists = stage(lists.where(F.col("long") | (F.size("met") > 0)), "word-lists")
     near = stage(_verified(lists.select("entry.first", F.explode("met").alias("earlier")), docs), "near-lines")
     unsettled = lists.where(F.col("nth") > PREDECESSORS + 1).select("word", "entry", "entry.first").join(
         _sized(near), "first", "left_anti")
-    others = lists.select("word", F.col("entry").alias("other"))
+    others = lists.where("long").select("word", F.col("entry").alias("other"))
     far = unsettled.join(others, "word").where(
         (F.col("other.first") < F.col("first")) & _may_match(F.col("entry"), F.col("other")))
     near = near.union(_verified(far.select("first", F.col("other.first").alias("earlier")), docs))
