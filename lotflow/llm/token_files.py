@@ -82,7 +82,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     # One row per file part, so the running total is over a small table.
     totals = rows.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     before = totals.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before"))
-    return rows.join(before, "shard").select(
+    return rows.join(F.broadcast(before), "shard").select(
         "doc_id", (F.col("before") + F.col("start_in_shard")).alias("start"), "n_tokens",
         F.arrow_udf(decode, "binary")("words", "escapes").alias("ids"))
 

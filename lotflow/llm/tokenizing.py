@@ -24,7 +24,7 @@ _WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 #: Characters encoded at a time, and words remembered, which bound a worker's memory.
 BATCH_CHARS = 2_000_000
-MAX_WORDS = 600_000
+MAX_WORDS = 900_000
 #: New words encoded as one text.
 _JOINED = 200
 
@@ -55,41 +55,44 @@ class TextEncoder:
         self.starts, self.counts = np.zeros(1024, np.int64), np.zeros(1024, np.int64)
         self.pool, self.used = np.zeros(4096, np.int32), 0
 
-    def _joined_ids(self, words: list[str]) -> list[np.ndarray] | None:
-        """Ids per word from encoding the words as one text.
+    def _counts_within(self, words: list[str], text: str, ids: np.ndarray) -> np.ndarray | None:
+        """How many ids of a text belong to each of the words it is made of.
 
-        Told apart by the bytes that each token stands for; None if that fails.
+        Told from the bytes that each token stands for; None if that fails.
         """
-        text = "".join(words)
-        if self.tokenizer.normalizer is None:
-            lengths = [len(w.encode("utf-8")) for w in words]
-        else:
-            lengths = [len(w.encode("utf-8")) for w in self.tokenizer.normalizer.normalize_str(text).split(" ")[1:]]
-        ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
-        ends, wanted = np.cumsum(self.widths[ids]), np.cumsum(lengths)
-        at = np.searchsorted(ends, wanted)
-        if len(lengths) != len(words) or not len(ids) or at[-1] != len(ids) - 1 or (ends[at] != wanted).any():
+        if self.tokenizer.normalizer is not None:
+            words = self.tokenizer.normalizer.normalize_str(text).split(" ")[1:]
+        wanted = np.cumsum(np.fromiter(map(len, map(str.encode, words)), np.int64, len(words)))
+        ends = np.cumsum(self.widths[ids])
+        if not len(ids) or ends[-1] != wanted[-1]:
             return None
-        return np.split(ids, at[:-1] + 1)
+        at = np.searchsorted(ends, wanted)
+        return np.diff(at, prepend=-1) if (ends[at] == wanted).all() else None
 
     def _learn(self, words: list[str]) -> None:
-        spaced = [w for w in words if len(w) > 1 and w[0] in " \n" and w[1] not in " \n\t\r"]
-        apart = set(spaced)
-        order, found = [], []
-        for i in range(0, len(spaced), _JOINED):
-            group = spaced[i:i + _JOINED]
-            if ids := self._joined_ids(group):
-                order += group
-                found += ids
-                apart.difference_update(group)
-        joined = set(order)
-        rest = [w for w in words if w not in joined]
-        order += rest
-        found += [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+        """Remember the ids of new words, most of them encoded many at a time."""
+        spaced, apart = [], []
+        for w in words:
+            (spaced if len(w) > 1 and w[0] in " \n" and w[1] not in " \n\t\r" else apart).append(w)
+        groups = [spaced[i:i + _JOINED] for i in range(0, len(spaced), _JOINED)]
+        texts = ["".join(group) for group in groups]
+        order, found, counts = [], [], []
+        for group, text, encoded in zip(groups, texts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(encoded.ids, np.int32)
+            own = self._counts_within(group, text, ids)
+            if own is None or len(own) != len(group):
+                apart += group
+                continue
+            order += group
+            found.append(ids)
+            counts.append(own)
+        order += apart
+        for encoded in self.tokenizer.encode_batch_fast(apart, add_special_tokens=False):
+            found.append(np.array(encoded.ids, np.int32))
+            counts.append([len(found[-1])])
         first, n = len(self.codes), len(order)
         self.codes.update(zip(order, range(first, first + n)))
-        counts = np.fromiter(map(len, found), np.int64, n)
-        ids = np.concatenate(found)
+        ids, counts = np.concatenate(found), np.concatenate(counts)
         self.starts, self.counts = (_room(a, first + n) for a in (self.starts, self.counts))
         self.starts[first:first + n], self.counts[first:first + n] = self.used + np.cumsum(counts) - counts, counts
         self.pool = _room(self.pool, self.used + len(ids))
@@ -102,8 +105,8 @@ class TextEncoder:
         flat = list(chain.from_iterable(words))
         if len(self.codes) > MAX_WORDS:
             self._forget()
-        if new := [w for w in dict.fromkeys(flat) if w not in self.codes]:
-            self._learn(new)
+        if new := set(flat).difference(self.codes):
+            self._learn(list(new))
         codes = np.fromiter(map(self.codes.__getitem__, flat), np.int64, len(flat))
         n = self.counts[codes]
         ends = np.cumsum(n)
