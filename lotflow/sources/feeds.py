@@ -28,6 +28,8 @@ META = ["page_id", "feed", "dealer_id", "request_date", "page_no", "status", "fe
 
 # A JSON number and all that lies before it since the last one, strings whole.
 _BARE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# Finds bodies with a number that the JSON reader would write differently; whole numbers keep their digits.
+_REWRITTEN_NUMBER = r'[:,\[]\s*+(?:-0|-?[0-9]++[.eE])'
 
 
 def parse_body(feed: str, body: Column | str = "body") -> Column:
@@ -36,7 +38,8 @@ def parse_body(feed: str, body: Column | str = "body") -> Column:
     Bare numbers are quoted first, so they keep their digits as sent (``1.50``, ``1e3``).
     """
     body = F.col(body) if isinstance(body, str) else body
-    return F.from_json(F.regexp_replace(body, _BARE_NUMBER, '$1"$2"'), BODY_SCHEMAS[feed])
+    kept = F.when(body.rlike(_REWRITTEN_NUMBER), F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')).otherwise(body)
+    return F.from_json(kept, BODY_SCHEMAS[feed])
 
 
 def _list_of(feed: str, parsed: Column) -> Column:
