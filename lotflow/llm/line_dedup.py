@@ -25,6 +25,9 @@ a document that loses all its lines keeps an empty text.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +37,7 @@ SIMILARITY = 0.8
 MIN_WORDS = 5
 
 #: Words are counted in this many buckets, which bounds the table sent to every task.
-RARITY_BUCKETS = 1 << 20
+RARITY_BUCKETS = 1 << 18
 #: Predecessors that each line of a list meets at once.
 PREDECESSORS = 4
 #: Tables of up to this many rows (of some 50 bytes) are sent to every task; larger ones are shuffled.
@@ -48,10 +51,16 @@ def _sized(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
 
 
+def _split(text: Column) -> Column:
+    """The lower-cased words of a text, some of them empty."""
+    # Replacing characters is slow, and few texts have anything to replace.
+    odd = reduce(or_, [text.contains(blank) for blank in _BLANKS])
+    return F.split(F.lower(F.when(odd, F.translate(text, _BLANKS, " " * len(_BLANKS))).otherwise(text)), " ")
+
+
 def _words(line: Column) -> Column:
     """The hashes of a line's different words."""
-    words = F.split(F.translate(F.lower(line), _BLANKS, " " * len(_BLANKS)), " ")
-    return F.array_distinct(F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word)))
+    return F.array_distinct(F.transform(F.array_remove(_split(line), ""), lambda word: F.xxhash64(word)))
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -78,12 +87,11 @@ def _repeats(docs: DataFrame) -> DataFrame:
     return marks.join(_sized(stage(several.drop("n"), "repeated-lines")), ["h", "g"]).where("first > least").select("first")
 
 
-def _rarity(lines: DataFrame) -> bytes:
+def _rarity(docs: DataFrame) -> bytes:
     """How common the words of each hash bucket are: a byte per bucket, on a logarithmic scale up to 127."""
-    buckets = lines.sparkSession.range(RARITY_BUCKETS).select(F.col("id").alias("bucket"), F.lit(0).alias("n"))
-    # The outer form keeps Spark from computing the words once more to drop empty arrays early.
-    counts = (lines.select(F.explode_outer("words").alias("word")).where("word is not null")
-              .select(F.pmod("word", F.lit(RARITY_BUCKETS)).alias("bucket"), F.lit(1).alias("n"))
+    buckets = docs.sparkSession.range(RARITY_BUCKETS).select(F.col("id").alias("bucket"), F.lit(0).alias("n"))
+    words = _lines(docs).select(F.explode(_split(F.col("line"))).alias("word")).where("word != ''")
+    counts = (words.select(F.pmod(F.xxhash64("word"), F.lit(RARITY_BUCKETS)).alias("bucket"), F.lit(1).alias("n"))
               .union(buckets).groupBy("bucket").agg(F.sum("n").alias("n")))
     level = F.char(F.least(F.lit(127), 1 + F.floor(4 * F.log(F.col("n") + 1.0)))).alias("level")
     runs = counts.groupBy(F.shiftright("bucket", 10).alias("run")).agg(
@@ -140,17 +148,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     rest = rest.where(F.col("gone").isNull() | ~F.array_contains("gone", F.col("no"))).select(
         F.struct("rank", "at", "no").alias("first"), _words(F.col("line")).alias("words"))
     in_order = Window.partitionBy("word").orderBy("entry.first")
-    met = F.array(F.first("entry").over(in_order), *[F.lag("entry", k).over(in_order) for k in range(1, PREDECESSORS + 1)])
-    # A list is long if some line of it has more predecessors than are met at once.
-    long_list = F.col("nth") > PREDECESSORS + 1
-    for nth in range(1, PREDECESSORS + 2):
-        long_list = long_list | ((F.col("nth") == nth) & F.col("later")[PREDECESSORS + 1 - nth].isNotNull())
-    later = F.array(*[F.lead("word", k).over(in_order) for k in range(1, PREDECESSORS + 2)])
-    lists = _entries(rest, _rarity(rest)).select(
-        "word", "entry", F.row_number().over(in_order).alias("nth"), met.alias("met"), later.alias("later"))
-    lists = lists.select("word", "entry", "nth", long_list.alias("long"), F.filter(
-        "met", lambda other: other.isNotNull() & (other["first"] < F.col("entry.first"))
-        & _may_match(F.col("entry"), other)).getField("first").alias("met"))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    near_by = {"head": F.first("entry").over(whole)} | {
+        f"back{k}": F.lag("entry", k).over(in_order) for k in range(1, PREDECESSORS + 1)}
+    lists = _entries(rest, _rarity(docs)).select(
+        "word", "entry", F.row_number().over(in_order).alias("nth"), F.count("*").over(whole).alias("n"),
+        *[other.alias(name) for name, other in near_by.items()]).where("n > 1")
+    met = F.array(*[F.when((F.col(name)["first"] < F.col("entry.first")) & _may_match(F.col("entry"), F.col(name)),
+                           F.col(name)["first"]) for name in near_by])
+    lists = lists.select("word", "entry", "nth", (F.col("n") > PREDECESSORS + 1).alias("long"),
+                         F.array_compact(met).alias("met"))
     lists = stage(lists.where(F.col("long") | (F.size("met") > 0)), "word-lists")
     near = stage(_verified(lists.select("entry.first", F.explode("met").alias("earlier")), docs), "near-lines")
     unsettled = lists.where(F.col("nth") > PREDECESSORS + 1).select("word", "entry", "entry.first").join(
