@@ -1,43 +1,40 @@
 """Finds the licences that documents state, sentence by sentence.
 
-A text is cut into sentences, which are normalised and looked up among known
-licence sentences.  A licence is an ordered rule over the sentences' names; other
-text may lie between them.  Rules are tried in order, and a rule that matches uses
-up its sentences, so the longer of two related licences wins.
+A text is reduced to words, line ends and sentence ends, so that wrapping, indents,
+comment marks and list numbers do not matter.  A known sentence must end where a
+sentence or line ends, and a short one must also start where one starts; both may run
+over several lines.
 
-A sentence may run over several lines, or a line may follow text that lacks a full
-stop; both readings are tried.  Null and empty texts state no licence.
+Some sentences name a licence by themselves: notices ("Licensed under ..."), titles
+of full texts, and tags for machines.  Other licences are ordered rules over several
+sentences; other text may lie between them.  Rules are tried in order, and a rule
+that matches uses up its sentences, so the longer of two related licences wins.
+
+Null and empty texts state no licence.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Known sentences by name, from the licences' published texts and common notices.
+#: Known sentences by name, from the licences' published texts; ``___`` stands for up to twelve words.
+#: A sentence whose name is a licence's (with a capital or digit first) is enough for that licence.
 SENTENCES = {
-    "apache-notice": ["Licensed under the Apache License, Version 2.0",
-                      "Licensed under the Apache License, Version 2.0 (the \"License\")",
-                      "This project is licensed under the Apache License, Version 2.0"],
-    "mit-notice": ["Released under the MIT License", "Licensed under the MIT License",
-                   "This project is licensed under the MIT License"],
-    "gpl3-notice": ["This work is licensed under the GNU General Public License, version 3",
-                    "Licensed under the GNU General Public License, version 3"],
-    "gpl-free": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                 "General Public License as published by the Free Software Foundation, either version 3 of the "
-                 "License, or (at your option) any later version"],
-    "cc-by-nc-notice": ["Licensed under CC BY-NC 4.0", "This work is licensed under CC BY-NC 4.0"],
-    "cc-by-notice": ["Licensed under CC BY 4.0", "This work is licensed under CC BY 4.0"],
     "mit-grant": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                   "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
                   "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
                   "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
                   "subject to the following conditions"],
     "mit-keep-notice": ["The above copyright notice and this permission notice shall be included in all copies or "
-                        "substantial portions of the Software"],
+                        "substantial portions of the Software",
+                        "The above copyright notice and this permission notice (including the next paragraph) shall be "
+                        "included in all copies or substantial portions of the Software"],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
                   "provided that the following conditions are met"],
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and "
@@ -45,40 +42,107 @@ SENTENCES = {
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
                    "and the following disclaimer in the documentation and/or other materials provided with the distribution"],
     "bsd-endorse": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-                    "promote products derived from this software without specific prior written permission"],
+                    "promote products derived from this software without specific prior written permission",
+                    "Neither the name of ___ nor the names of ___ may be used to endorse or promote products derived from "
+                    "this software without specific prior written permission",
+                    "The name of ___ may not be used to endorse or promote products derived from this software without "
+                    "specific prior written permission"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License",
+                   "Apache License\nVersion 2.0, January 2004"],
 }
 
-#: Licences in the order they are tried: name and the sentences it takes, in order.
+#: Sentences of this many words are unmistakable, so that text without a full stop may precede them.
+LONG = 12
+
+#: Licences of several sentences in the order they are tried: name and the sentences it takes, in order.
 RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-grant", "mit-keep-notice"]),
-    ("MIT", ["mit-notice"]),
-    ("Apache-2.0", ["apache-notice"]),
-    ("GPL-3.0-or-later", ["gpl-free"]),
-    ("GPL-3.0", ["gpl3-notice"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
-    ("CC-BY-4.0", ["cc-by-notice"]),
 ]
 
-#: Characters that normalising drops.
-_DROPPED = ",;\"'()*#/"
-
-
-def _normal(sentence: str) -> str:
-    return " ".join(sentence.lower().translate(str.maketrans("", "", _DROPPED)).split())
-
-
-def _names(sentences: Column) -> Column:
-    """The names of the known sentences in an array, in order, as ``<a><b>``."""
-    known = F.from_json(F.lit(json.dumps({_normal(s): f"<{name}>" for name, all_of in SENTENCES.items() for s in all_of})),
-                        "map<string,string>")
-    found = F.transform(F.filter(sentences, lambda s: F.length(s) > 20), lambda s: F.try_element_at(known, F.trim(s)))
-    return F.array_join(found, "")
+#: How notices name licences, as patterns over normalised text; a blank also stands for a line end.
+NAMES = {
+    "MIT": "mit(?: x11)?",
+    "Apache-2.0": "apache(?: software)?(?: license)?(?: version| v)? ?v?2(?:[.]0)?",
+}
+_CC = {"by": "attribution", "nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(?:ative)?s?(?: works)?"}
+_CC_TEXTS = []
+for _kind in ("by", "by-nc"):
+    for _version in ("4.0",):
+        _name, _number = f"CC-{_kind.upper()}-{_version}", re.escape(_version)
+        _long = " ".join(_CC[part] for part in _kind.split("-"))
+        NAMES[_name] = (f"(?:(?:cc|creative commons) {_kind.replace('-', ' ')}|(?:creative commons )?{_long})(?: license)?"
+                        f"(?: version)? v?{_number}(?: international| unported| generic|(?: [a-z]+){{1,3}} license)?"
+                        f"(?: public)?(?: license)?(?: cc {_kind.replace('-', ' ')} {_number})?")
+        _CC_TEXTS.append((_name, f"creative commons {_long} {_number} international public license"))
+        _CC_TEXTS.append((_name, f"creative commons legal code {_long} {_number}(?: unported| generic)?"))
+
+#: Notices that the GNU licences recommend.
+_WORD, _GAP = r"[^\s|]+", r"(?:\s{1,2})"
+_LATER = "(?:[+]| or(?: at your option)?(?: any)? (?:later|newer)(?: version)?)"
+_GNU_NOTICES = []
+for _short, _kind, _versions in (("GPL", "general", ("3.0",)),):
+    for _version in _versions:
+        _number = re.escape(_version).replace(r"\.0", r"(?:\.0)?")
+        _full = f"gnu {_kind} public license"
+        for _name, _end in ((f"{_short}-{_version}-or-later", _LATER), (f"{_short}-{_version}", "(?: only)?")):
+            NAMES[_name] = (rf"(?:(?:(?:gnu )?{_short.lower()}|{_full})(?: {_short.lower()})?(?: license)?"
+                            rf"(?: version| v[|\s]*)? ?v?{_number}{_end}|version {_number}{_end} of the {_full})")
+            _GNU_NOTICES.append((_name, (
+                rf"free software[|\s]+you (?:can|may) redistribute it and or modify it under the terms of "
+                rf"(?:the )?{_full}(?: as published by the free software foundation[|\s]+(?:either )?version {_number}"
+                rf"(?: of the license)?{_end}| version {_number}{_end} as published by the free software foundation)")))
+
+#: What comes before a licence's name in a notice.
+_NOTICE = (rf"(?:(?:(?:this|the|all) (?:{_WORD} ){{1,4}}?(?:is|are) )?(?:(?:dual|made|also|hereby) )?"
+           r"(?:licensed|released|distributed|published|available|provided) under (?:(?:the )?terms of )?(?:the |an? )?"
+           rf"|(?:{_WORD} ){{1,6}}?licenses this (?:file|work|software) to you under (?:the )?"
+           r"|spdx license identifier[|\s]+)")
+
+#: Texts without any of these state no known licence.
+_HINTS = ["licen", "permission", "redistribution", "commons"]
+_RARE_HINTS = r"(?:public|released|distributed|published|available|provided)\W+(?:domain|under)\b|extent\W+possible"
+
+#: Replacements that leave words with single blanks or line ends between them, and ``|`` for the end of a sentence.
+_NORMAL = [("licence", "license"), (r"[^a-z0-9\n.!?:+]+", " "), (" ?\n ?", "\n"), (r" ?[.!?:]+(?![^ \n]) ?", "|"), ("^ | $", "")]
+
+
+def _pattern(sentence: str) -> str:
+    """A known sentence as a pattern over normalised text."""
+    for old, new in _NORMAL:
+        sentence = re.sub(old, new, sentence.lower().replace("___", "+++"))
+    return re.escape(sentence).replace(r"\ ", " ").replace("\\\n", " ").replace(r"\|", r"[|\s]+").replace(
+        r"\+\+\+ ", rf"(?:{_WORD}[|\s]+){{1,12}}?").replace(r"\+\+\+", rf"{_WORD}(?:[|\s]+{_WORD}){{0,11}}?")
+
+
+def _patterns() -> tuple[str, list[tuple[str, str]]]:
+    """One pattern that finds all known sentences, and one per name that tells them apart."""
+    texts = [(name, _pattern(s), len(s.split()) >= LONG) for name, sentences in SENTENCES.items() for s in sentences]
+    long = [(name, p) for name, p, is_long in texts if is_long] + _GNU_NOTICES
+    short = [(name, p) for name, p, is_long in texts if not is_long] + _CC_TEXTS
+    named = [(name, f"{words}(?: public)?(?: licenses?){{0,2}}") for name, words in NAMES.items()]
+    start, end = r"(?<![^|\n])(?:(?:[0-9]{1,2}|[a-z]) )?", r"(?:(?![^|\n])|(?= (?:see|and|or|with|the license|https?)\b))"
+    any_long, any_short, any_name = ("|".join(pattern for _, pattern in group) for group in (long, short, named))
+    # A notice may go on with further licences: "under the MIT License or the Apache License, Version 2.0".
+    notice = rf"(?:{start}{_NOTICE}|\G (?:and|or) (?:under )?(?:the )?)(?:{any_name})"
+    every = rf"(?:(?<![^\s|])(?:{any_long})|{start}(?:{any_short})|{notice}){end}"
+    return every.replace(" ", _GAP), [
+        (name, rf"(?<![^\s|])(?:{p})\z".replace(" ", _GAP)) for name, p in long + short + named]
+
+
+def _names(text: Column) -> Column:
+    """The names of the known sentences in a text, in order, as ``<a><b>``."""
+    every, each = _patterns()
+    for old, new in _NORMAL:
+        text = F.regexp_replace(text, old, new)
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(every), F.lit(0)), lambda s: F.coalesce(
+        *[F.when(s.rlike(pattern), f"<{name}>") for name, pattern in each])), "")
 
 
 def _licences(names: Column) -> Column:
-    """Applies the rules in order to the sentences' names."""
+    """Applies the rules in order to the sentences' names, then takes the sentences that are enough by themselves."""
     rules = F.from_json(F.lit(json.dumps([
         {"licence": licence, "pattern": "(.*?)".join(f"<{re.escape(s)}>" for s in sentences),
          "rest": "".join(f"${i}" for i in range(1, len(sentences)))} for licence, sentences in RULES])),
@@ -88,17 +152,16 @@ def _licences(names: Column) -> Column:
         F.rlike(state["names"], rule["pattern"]),
         F.struct(F.regexp_replace(state["names"], rule["pattern"], rule["rest"]).alias("names"),
                  F.array_append(state["found"], rule["licence"]).alias("found"))).otherwise(state),
-        lambda state: state["found"])
+        lambda state: F.array_union(state["found"], F.regexp_extract_all(state["names"], F.lit("<([A-Z0-9][^>]*)>"), F.lit(1))))
 
 
 def licences(text: Column) -> Column:
     """The different licences that a text states, sorted by name."""
-    plain = F.translate(F.lower(text), _DROPPED + "\t\r", "")
-    flowing = F.split(F.regexp_replace(plain, r"(?<![.!?:\n])\n(?!\n)", " "), r"[.!?:]+(?=\s|$)|\n")
-    lines = F.transform(F.split(plain, "\n"), lambda line: F.rtrim(line, F.lit(".!?: ")))
-    none = F.array().cast("array<string>")
-    found = [F.when(names != "", _licences(names)).otherwise(none) for names in (_names(flowing), _names(lines))]
-    return F.coalesce(F.array_sort(F.array_union(*found)), none)
+    plain = F.lower(text)
+    hinted = reduce(or_, [plain.contains(hint) for hint in _HINTS]) | plain.rlike(_RARE_HINTS)
+    # A list of one, so that the names are found once and not for every rule.
+    found = F.flatten(F.transform(F.array(_names(plain)), _licences))
+    return F.when(hinted, F.array_sort(found)).otherwise(F.array().cast("array<string>"))
 
 
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:

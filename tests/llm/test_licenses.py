@@ -16,3 +16,59 @@ def test_notices_and_full_texts(spark):
     docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "n int, text string")
     found = docs.select("n", licenses.licences(docs["text"]).alias("found")).orderBy("n").collect()
     assert [r.found for r in found] == [wanted for _, wanted in rows]
+
+
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of Example Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+MIT = """Copyright (c) 2020 Example
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+"""
+APACHE = """Copyright 2020 Example
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+
+
+def check(spark, rows):
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(rows)], "n int, text string")
+    found = docs.select("n", licenses.licences(docs["text"]).alias("found")).orderBy("n").collect()
+    assert [(rows[r.n], r.found) for r in found if r.found != rows[r.n][1]] == []
+
+
+def test_published_texts_wrapped_indented_and_in_comments(spark):
+    rows = []
+    for text, licence in [(BSD, "BSD-3-Clause"), (MIT, "MIT"), (GPL, "GPL-3.0-or-later"), (APACHE, "Apache-2.0")]:
+        lines = text.split("\n")
+        rows += [(form, [licence]) for form in (
+            text, text.replace("\n", "\r\n"), " ".join(text.split()), "\n".join(f"# {line}".rstrip() for line in lines),
+            "\n".join(f"\t//   {line}" for line in lines), "/*\n" + "\n".join(f" * {line}" for line in lines) + "\n */\nint x;")]
+    check(spark, rows)
