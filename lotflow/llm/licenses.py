@@ -41,36 +41,84 @@ SENTENCES = {
                    "the following disclaimer"],
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
                    "and the following disclaimer in the documentation and/or other materials provided with the distribution"],
+    "bsd-advertising": ["All advertising materials mentioning features or use of this software must display the following "
+                        "acknowledgement"],
     "bsd-endorse": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
                     "promote products derived from this software without specific prior written permission",
                     "Neither the name of ___ nor the names of ___ may be used to endorse or promote products derived from "
                     "this software without specific prior written permission",
                     "The name of ___ may not be used to endorse or promote products derived from this software without "
                     "specific prior written permission"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies",
+            "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "0BSD": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+             "granted"],
+    "Zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+             "to alter it and redistribute it freely, subject to the following restrictions"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "BSL-1.0": ["Boost Software License - Version 1.0 - August 17th, 2003"],
+    "CC0-1.0": ["Creative Commons Legal Code\n\nCC0 1.0 Universal",
+                "To the extent possible under law, ___ has waived all copyright and related or neighboring rights to ___"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License",
                    "Apache License\nVersion 2.0, January 2004"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+                "\"Contributor\" means each individual or legal entity that creates, contributes to the creation of, or owns "
+                "Covered Software"],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may "
+                "not use this file except in compliance with the License",
+                "Mozilla Public License\nVersion 1.1"],
+    "gpl1-text": ["GNU General Public License\nVersion 1, February 1989"],
+    "gpl2-text": ["GNU General Public License\nVersion 2, June 1991"],
+    "gpl3-text": ["GNU General Public License\nVersion 3, 29 June 2007"],
+    "lgpl2-text": ["GNU Library General Public License\nVersion 2, June 1991"],
+    "lgpl21-text": ["GNU Lesser General Public License\nVersion 2.1, February 1999"],
+    "LGPL-3.0": ["GNU Lesser General Public License\nVersion 3, 29 June 2007"],
+    "agpl3-text": ["GNU Affero General Public License\nVersion 3, 19 November 2007"],
 }
 
 #: Sentences of this many words are unmistakable, so that text without a full stop may precede them.
 LONG = 12
 
 #: Licences of several sentences in the order they are tried: name and the sentences it takes, in order.
+#: The full GNU texts end with a sample notice, which says nothing about later versions of this text.
 RULES = [
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorse"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-grant", "mit-keep-notice"]),
+    *[(licence, [text, *sample]) for licence, text, notice in [
+        ("GPL-1.0", "gpl1-text", "GPL-1.0-or-later"), ("GPL-2.0", "gpl2-text", "GPL-2.0-or-later"),
+        ("GPL-3.0", "gpl3-text", "GPL-3.0-or-later"), ("LGPL-2.0", "lgpl2-text", "LGPL-2.0-or-later"),
+        ("LGPL-2.1", "lgpl21-text", "LGPL-2.1-or-later"), ("AGPL-3.0", "agpl3-text", "AGPL-3.0-or-later"),
+    ] for sample in ([notice], [])],
 ]
 
 #: How notices name licences, as patterns over normalised text; a blank also stands for a line end.
 NAMES = {
     "MIT": "mit(?: x11)?",
     "Apache-2.0": "apache(?: software)?(?: license)?(?: version| v)? ?v?2(?:[.]0)?",
+    "Apache-1.1": "apache(?: software)?(?: license)?(?: version| v)? ?v?1[.]1",
+    "MPL-2.0": r"(?:mpl|mozilla public license)(?: mpl)?(?: version| v[|\s]*)? ?v?2(?:[.]0)?",
+    "MPL-1.1": r"(?:mpl|mozilla public license)(?: mpl)?(?: version| v[|\s]*)? ?v?1[.]1",
+    "EPL-2.0": r"(?:epl|eclipse public license)(?: version| v[|\s]*)? ?v?2(?:[.]0)?",
+    "EPL-1.0": r"(?:epl|eclipse public license)(?: version| v[|\s]*)? ?v?1(?:[.]0)?",
+    "BSD-4-Clause": "(?:bsd 4 clause|(?:4|four) clause bsd|original bsd)",
+    "BSD-3-Clause": "(?:bsd 3 clause|(?:3|three) clause bsd|(?:new|revised|modified) bsd)",
+    "BSD-2-Clause": "(?:bsd 2 clause|(?:2|two) clause bsd|(?:simplified|freebsd) bsd)",
+    "0BSD": "(?:0bsd|zero clause bsd)",
+    "ISC": "isc",
+    "Zlib": "zlib",
+    "Unlicense": "unlicense",
+    "BSL-1.0": "(?:bsl|boost software license)(?: version| v)? ?1[.]0",
+    "CC0-1.0": "(?:creative commons )?(?:cc0|zero)(?: v?1[.]0)?(?: universal)?(?: public domain dedication)?",
 }
 _CC = {"by": "attribution", "nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(?:ative)?s?(?: works)?"}
 _CC_TEXTS = []
-for _kind in ("by", "by-nc"):
-    for _version in ("4.0",):
+for _kind in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd"):
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
         _name, _number = f"CC-{_kind.upper()}-{_version}", re.escape(_version)
         _long = " ".join(_CC[part] for part in _kind.split("-"))
         NAMES[_name] = (f"(?:(?:cc|creative commons) {_kind.replace('-', ' ')}|(?:creative commons )?{_long})(?: license)?"
@@ -83,7 +131,8 @@ for _kind in ("by", "by-nc"):
 _WORD, _GAP = r"[^\s|]+", r"(?:\s{1,2})"
 _LATER = "(?:[+]| or(?: at your option)?(?: any)? (?:later|newer)(?: version)?)"
 _GNU_NOTICES = []
-for _short, _kind, _versions in (("GPL", "general", ("3.0",)),):
+for _short, _kind, _versions in (("GPL", "general", ("1.0", "2.0", "3.0")), ("AGPL", "affero general", ("3.0",)),
+                                 ("LGPL", "(?:lesser|library) general", ("2.0", "2.1", "3.0"))):
     for _version in _versions:
         _number = re.escape(_version).replace(r"\.0", r"(?:\.0)?")
         _full = f"gnu {_kind} public license"

@@ -72,3 +72,36 @@ def test_published_texts_wrapped_indented_and_in_comments(spark):
             text, text.replace("\n", "\r\n"), " ".join(text.split()), "\n".join(f"# {line}".rstrip() for line in lines),
             "\n".join(f"\t//   {line}" for line in lines), "/*\n" + "\n".join(f" * {line}" for line in lines) + "\n */\nint x;")]
     check(spark, rows)
+
+
+def test_common_licences_and_their_versions(spark):
+    check(spark, [
+        ("This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General "
+         "Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) "
+         "any later version.", ["LGPL-2.1-or-later"]),
+        ("foo is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+         "published by the Free Software Foundation; version 2 of the License.", ["GPL-2.0"]),
+        ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+         "any later version.", ["AGPL-3.0-or-later"]),
+        ("        GNU GENERAL PUBLIC LICENSE\n           Version 3, 29 June 2007\n\nPreamble\n\n" + GPL, ["GPL-3.0"]),
+        ("        GNU GENERAL PUBLIC LICENSE\n           Version 2, June 1991\n\nPreamble", ["GPL-2.0"]),
+        ("    Apache License\n   Version 2.0, January 2004\n http://www.apache.org/licenses/", ["Apache-2.0"]),
+        ("Released under the GPL v2 or later.", ["GPL-2.0-or-later"]),
+        ("Distributed under version 2 of the GNU General Public License.", ["GPL-2.0"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", ["MPL-2.0"]),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+         "granted, provided that the above\ncopyright notice and this permission notice appear in all copies.", ["ISC"]),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+         "granted.", ["0BSD"]),
+        ("This is free and unencumbered software released into the public domain.\n", ["Unlicense"]),
+        ("Creative Commons Legal Code\n\nCC0 1.0 Universal\n", ["CC0-1.0"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+        ("Released under CC BY-ND 4.0", ["CC-BY-ND-4.0"]),
+        ("Creative Commons Legal Code\n\nAttribution-NonCommercial 2.5\n", ["CC-BY-NC-2.5"]),
+        ("Creative Commons Attribution 4.0 International Public License\n\nBy exercising", ["CC-BY-4.0"]),
+        ("// SPDX-License-Identifier: MIT OR Apache-2.0\n", ["Apache-2.0", "MIT"]),
+        ("# SPDX-License-Identifier: LGPL-3.0-or-later", ["LGPL-3.0-or-later"]),
+        ("This project is licensed under the [MIT License](LICENSE).", ["MIT"]),
+        ("This is not licensed under the MIT License.", []),
+    ])
