@@ -3,7 +3,8 @@
 An exact set-similarity join.  A line is its set of lower-cased words, and a line
 goes if the Jaccard similarity to any earlier line is at least ``SIMILARITY``.
 Lines are ordered by ``doc_id`` (missing ones last) and their place in the text.
-Lines with fewer than ``MIN_WORDS`` different words stay: headings and closings
+Lines with fewer than ``MIN_WORDS`` different words go only as exact copies, and only if
+they have ``MIN_LETTERS`` or more: shorter ones are headings and closings, which
 recur in unrelated documents.
 
 1. Lines with equal text count as one, the earliest; the others go.
@@ -35,6 +36,10 @@ from lotflow.session import stage
 
 SIMILARITY = 0.8
 MIN_WORDS = 5
+#: Letters and digits that make a line of few words long.
+MIN_LETTERS = 60
+#: A letter of a script without blanks between words says about as much as three others.
+_DENSE = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 #: Words are counted in this many buckets, which bounds the table sent to every task.
 RARITY_BUCKETS = 1 << 18
@@ -63,6 +68,12 @@ def _words(line: Column) -> Column:
     return F.array_distinct(F.transform(F.array_remove(_split(line), ""), lambda word: F.xxhash64(word)))
 
 
+def _is_short(line: Column) -> Column:
+    """Whether a line may recur: it has few different words and few letters."""
+    letters = F.regexp_count(line, F.lit(r"[\p{L}\p{N}]")) + 2 * F.regexp_count(line, F.lit(_DENSE))
+    return (F.size(_words(line)) < MIN_WORDS) & (letters < MIN_LETTERS)
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
     """Documents with their row's number and their rank; those without an id come last."""
     return docs.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("rank"),
@@ -178,7 +189,7 @@ def drop_repeated_lines(docs: DataFrame, removed: str | None = None) -> DataFram
     names = docs.columns
     gone = repeated_lines(docs).select(F.col("at").alias("_at"), F.col("gone").alias("_gone"))
     lines = F.split("_row.text", "\n")
-    kept = F.filter(lines, lambda line, no: ~(F.array_contains("_gone", no) & (F.size(_words(line)) >= MIN_WORDS)))
+    kept = F.filter(lines, lambda line, no: ~F.array_contains("_gone", no) | _is_short(line))
     rows = (docs.select(F.struct(*[docs[c] for c in names]).alias("_row"), F.monotonically_increasing_id().alias("_at"))
             .join(_sized(gone), "_at", "left")
             .withColumn("_kept", F.when(F.col("_gone").isNull(), lines).otherwise(kept)))

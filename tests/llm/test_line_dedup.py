@@ -53,3 +53,13 @@ def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert line_dedup.drop_repeated_lines(docs, removed="n").columns == ["doc_id", "text", "n"]
     assert line_dedup.drop_repeated_lines(docs).count() == 0
+
+
+def test_long_lines_of_few_words_go_as_exact_copies(spark):
+    chinese, thai = "河边的花园里有一扇很旧的窗户，每天早上都有人来写信。", "ในสวนริมแม่น้ำมีหน้าต่างเก่าบานหนึ่งและทุกเช้าจะมีคนมาเขียนจดหมาย"
+    song, address = "la " * 40 + "lo", "https://example.org/" + "letters/" * 10
+    short = ["目录", "Introduction", "-" * 80, "", "Kind regards, Example"]
+    text = "\n".join([chinese, thai, song, address, *short])
+    docs = spark.createDataFrame([(1, text), (2, text), (3, song + " la")], "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {1: text, 2: "\n".join(short), 3: song + " la"}
