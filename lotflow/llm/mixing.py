@@ -13,10 +13,15 @@ its own probabilities and the steps so far.
 Tokens are words between white space.  Null and empty texts have no tokens and keep
 the rate that their probabilities give.  Domains without a labelled document are
 left out and the other shares grow in proportion.
+
+The classifier sees rare domains more often than they occur, so that none is missed;
+its probabilities are then corrected by how many documents of each domain are labelled.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
@@ -31,7 +36,7 @@ TARGETS = {"clean": 0.97, "low_quality": 0.01, "toxic": 0.02}
 #: The domain that fixes the corpus size, and how often its documents are used on average.
 ANCHOR, ANCHOR_RATE = "clean", 1.1
 
-#: Labelled documents that the classifier is fitted on at most, chosen by a hash of their id.
+#: Labelled documents that the classifier is fitted on at most, shared among the domains and chosen by a hash.
 LABELLED_DOCS = 8_000
 FEATURES = 1 << 14
 
@@ -47,23 +52,37 @@ def label_domains(labels: DataFrame) -> DataFrame:
         "doc_id", domain.alias("domain")).dropDuplicates(["doc_id"])
 
 
+def _quotas(counts: dict[str, int]) -> dict[str, int]:
+    """How many labelled documents of each domain to use: equal parts, and what rare domains leave goes to the others."""
+    quotas, left = {}, LABELLED_DOCS
+    for i, domain in enumerate(sorted(counts, key=counts.get)):
+        quotas[domain] = min(counts[domain], max(1, left // (len(counts) - i)))
+        left -= quotas[domain]
+    return quotas
+
+
 def posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, list[str]]:
     """``row``, ``tokens`` and ``p`` (a probability per domain) of every document, and the domains found."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.monotonically_increasing_id().alias("row"))
-    sample = labelled.where(F.col("domain").isin(domains)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_DOCS)
-    sample = stage(rows.join(F.broadcast(sample), "doc_id").select("text", "domain"), "labelled")
-    present = {r.domain for r in sample.select("domain").distinct().collect()}
-    found = [d for d in domains if d in present]
+    known = stage(rows.select("doc_id", "row").join(labelled.where(F.col("domain").isin(domains)), "doc_id"), "labelled")
+    counts = {r.domain: r["n"] for r in known.groupBy("domain").agg(F.count("*").alias("n")).collect()}
+    found = [d for d in domains if d in counts]
     if len(found) < 2:
         p, features = F.array(*[F.lit(1.0) for _ in found]), rows.withColumn("words", F.split("text", r"\s+"))
     else:
+        quotas = _quotas(counts)
+        chosen = reduce(DataFrame.union, [known.where(F.col("domain") == d).orderBy(F.xxhash64("doc_id"), "row").limit(quotas[d])
+                                          for d in found])
+        sample = stage(rows.join(F.broadcast(chosen.select("row", "domain")), "row").select("text", "domain"), "sample")
         number = F.array_position(F.array(*map(F.lit, found)), F.col("domain")) - 1
         prepare = [RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\x20\x09-\x0D]+"),
                    HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)]
         model = Pipeline(stages=[*prepare, LogisticRegression(labelCol="number", maxIter=25, regParam=1e-3, family="multinomial")])
         features = model.fit(sample.withColumn("number", number.cast("double"))).transform(rows)
-        p = vector_to_array("probability")
+        likely = F.transform(vector_to_array("probability"), lambda x, d: x * F.array(
+            *[F.lit(counts[f] / quotas[f]) for f in found])[d])
+        p = F.transform(likely, lambda x: x / F.aggregate(likely, F.lit(0.0), lambda a, b: a + b))
     return stage(features.select("row", F.size(F.array_remove("words", "")).alias("tokens"), p.alias("p")), "posteriors"), found
 
 

@@ -45,3 +45,16 @@ def test_without_labels_or_documents(tables):
     none = mixing.label_domains(labels.where("doc_id < 0"))
     assert mixing.mix(docs, none).count() == docs.count()
     assert mixing.mix(docs.limit(0), mixing.label_domains(labels)).count() == 0
+
+
+def test_rare_domain_is_found_among_many_labels(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "LABELLED_DOCS", 40)
+    # Made-up texts: 4 toxic documents among 1,000, and labels of documents that are gone.
+    docs = spark.createDataFrame([(i, ("nastyword meanword " if i % 250 == 0 else "river garden ") * 10) for i in range(1000)],
+                                 "doc_id long, text string").coalesce(1)
+    labels = spark.createDataFrame([(i, 1, int(i % 250 == 0)) for i in range(3000)], "doc_id long, quality int, toxic int")
+    rates = mixing.mixing_rates(docs, mixing.label_domains(labels)).cache()
+    toxic = rates.agg(F.sum(F.col("domains")["toxic"])).first()[0]
+    assert toxic == pytest.approx(4, rel=0.5)
+    tokens = [rates.agg(F.sum(F.col("tokens") * F.col("rate") * F.col("domains")[d])).first()[0] for d in ("clean", "toxic")]
+    assert tokens[0] / tokens[1] == pytest.approx(97 / 2, rel=0.01)
