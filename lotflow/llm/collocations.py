@@ -29,7 +29,7 @@ TOP = 2000
 COVERED = 50
 
 #: Bytes of text counted at a time, and bytes of text whose phrases meet in one group.
-BLOCK_BYTES = GROUP_BYTES = 1 << 24
+BLOCK_BYTES, GROUP_BYTES = 1 << 22, 1 << 23
 #: Parts in which a language's phrases are ranked before their best ones are.
 PARTS = 64
 
@@ -50,7 +50,9 @@ def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The places start, start + 1, ... of runs of the given sizes, in a row."""
     ends = np.cumsum(sizes)
-    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+    places = np.repeat(starts - ends + sizes, sizes)
+    places += np.arange(len(places))
+    return places
 
 
 def split_words(data: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
