@@ -17,9 +17,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lotflow.llm.tokenizing import runs
 from lotflow.session import stage
 
 MOST_WORDS = 3
@@ -47,14 +49,6 @@ def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
                                  [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
 
 
-def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The places start, start + 1, ... of runs of the given sizes, in a row."""
-    ends = np.cumsum(sizes)
-    places = np.repeat(starts - ends + sizes, sizes)
-    places += np.arange(len(places))
-    return places
-
-
 def split_words(data: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The lower-case words of texts that lie in a row, with their piece and their text's number.
 
@@ -106,7 +100,7 @@ def count_phrases(texts: pa.Array, langs: pa.Array) -> tuple[pa.Array, np.ndarra
 
 
 def _blocks(names: pa.Array, codes: np.ndarray, counts: np.ndarray, groups: int) -> pa.RecordBatch:
-    """Phrases as one row per group: their words, each with an end mark, and their counts."""
+    """Phrases as one row per group: their words, each with an end mark, and their counts, both compressed."""
     hashes = np.array([xxhash.xxh64_intdigest(w) for w in names.to_pylist()] + [0], np.uint64)
     mixed = np.zeros(len(codes), np.uint64)
     for column in codes.T:
@@ -120,14 +114,17 @@ def _blocks(names: pa.Array, codes: np.ndarray, counts: np.ndarray, groups: int)
     starts, sizes = np.append(ends[:-1], ends[-1]), np.append(np.diff(ends), 0)
     size = sizes[codes] + 1
     data = np.append(np.frombuffer(names.buffers()[2] or b"", np.uint8), np.uint8(_END))
-    places = _runs(starts[codes], size)
+    places = runs(starts[codes], size)
     after = np.cumsum(size)
     places[after - 1] = len(data) - 1
     rows = np.flatnonzero(np.diff(group.astype(np.int64), prepend=-1))
     bounds = np.append(rows, len(group))
+    ends, data = np.append(0, after)[bounds * (MOST_WORDS + 1)].tolist(), data[places]
+    pack = zstandard.ZstdCompressor(1).compress
     return pa.RecordBatch.from_arrays([
-        pa.array(group[rows].astype(np.int64)), _strings(data[places], np.append(0, after)[bounds * (MOST_WORDS + 1)]),
-        _strings(counts.astype("<i8").view(np.uint8), bounds * 8)], names=["group", "phrases", "counts"])
+        pa.array(group[rows].astype(np.int64)), pa.array([pack(data[i:j]) for i, j in zip(ends, ends[1:])], pa.binary()),
+        pa.array([pack(counts[i:j].astype("<i8")) for i, j in zip(bounds, bounds[1:])], pa.binary())],
+        names=["group", "phrases", "counts"])
 
 
 def equal_partitions(keys: np.ndarray, sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,8 +156,8 @@ def equal_partitions(keys: np.ndarray, sizes: np.ndarray, least: int) -> tuple[n
 
 def _merge(blocks: pa.Table, least: int) -> pa.Table:
     """The phrases of one group that occur ``least`` times or more."""
-    data = np.frombuffer(b"".join(blocks["phrases"].to_pylist()), np.uint8)
-    sizes = np.frombuffer(b"".join(blocks["counts"].to_pylist()), "<i8")
+    unpack = zstandard.ZstdDecompressor().decompress
+    data, sizes = (np.frombuffer(b"".join(unpack(x.as_py()) for x in blocks[c]), kind) for c, kind in (("phrases", "u1"), ("counts", "<i8")))
     ends = np.flatnonzero(data == _END)
     words = _strings(data[data != _END], np.append(0, ends - np.arange(len(ends)))).dictionary_encode()
     keys = np.asarray(words.indices).reshape(-1, MOST_WORDS + 1).T

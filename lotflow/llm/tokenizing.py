@@ -134,11 +134,20 @@ def encoder(definition: str) -> TextEncoder:
     return _encoders[key]
 
 
-def text_groups(texts: list[str]) -> Iterator[slice]:
-    """Cuts a batch into runs of about ``BATCH_CHARS`` characters."""
+def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of runs of the given sizes, in a row."""
+    ends = np.cumsum(sizes)
+    small = not len(ends) or max(ends[-1], starts.max()) < 1 << 30
+    places = np.repeat((starts - ends + sizes).astype(np.int32 if small else np.int64), sizes)
+    places += np.arange(len(places), dtype=places.dtype)
+    return places
+
+
+def text_groups(texts: list[str], most: int = BATCH_CHARS) -> Iterator[slice]:
+    """Cuts a batch into runs of about ``most`` characters."""
     start = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > BATCH_CHARS:
+        if size and size + len(text) > most:
             yield slice(start, i)
             start, size = i, 0
         size += len(text)
