@@ -31,7 +31,7 @@ TOP = 2000
 COVERED = 50
 
 #: Bytes of text counted at a time, and bytes of text whose phrases meet in one group.
-BLOCK_BYTES, GROUP_BYTES = 1 << 22, 1 << 23
+BLOCK_BYTES, GROUP_BYTES = 1 << 21, 1 << 22
 #: Parts in which a language's phrases are ranked before their best ones are.
 PARTS = 64
 
