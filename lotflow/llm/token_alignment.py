@@ -32,7 +32,7 @@ from lotflow.llm.tokenizing import TextEncoder, runs, text_groups, tokenizer_fil
 from lotflow.session import stage
 
 #: Characters aligned at a time.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_500_000
 
 _SIZES = ["n_a", "n_b", "n_groups", "n_links"]
 _NUMBERS = ["doc_id", *_SIZES, "same", "same_n", "pairs", "pair_n"]
