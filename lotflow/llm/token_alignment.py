@@ -33,6 +33,8 @@ from lotflow.session import stage
 
 #: Characters aligned at a time.
 BLOCK_CHARS = 1_500_000
+#: Words whose ids of A a worker remembers, beside both tokenizers.
+MOST_WORDS = 300_000
 
 _SIZES = ["n_a", "n_b", "n_groups", "n_links"]
 _NUMBERS = ["doc_id", *_SIZES, "same", "same_n", "pairs", "pair_n"]
@@ -59,7 +61,7 @@ class TokenizerPair:
     def __init__(self, a: str, b: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        self.a, self.b = TextEncoder(a), SentencePieceProcessor(model_proto=b)
+        self.a, self.b = TextEncoder(a, MOST_WORDS), SentencePieceProcessor(model_proto=b)
         self.a.tokenizer.encode_special_tokens = True
         alphabet = byte_alphabet()
         vocabulary = self.a.tokenizer.get_vocab(with_added_tokens=True)

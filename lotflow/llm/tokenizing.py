@@ -40,9 +40,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Encodes batches of texts as ``encode(text, add_special_tokens=False)`` does."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, most_words: int = MAX_WORDS):
         from tokenizers import Tokenizer
 
+        self.most_words = most_words
         self.tokenizer = Tokenizer.from_str(definition)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -103,7 +104,7 @@ class TextEncoder:
         """All ids in a row, and how many belong to each text."""
         words = [_WORD.findall(t) for t in texts]
         flat = list(chain.from_iterable(words))
-        if len(self.codes) > MAX_WORDS:
+        if len(self.codes) > self.most_words:
             self._forget()
         if new := set(flat).difference(self.codes):
             self._learn(list(new))
