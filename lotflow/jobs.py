@@ -24,7 +24,15 @@ from lotflow.plans import reports as P
 from lotflow.plans import vehicle_report as R
 from lotflow.plans import vin_stats as V
 from lotflow.plans import dimensions as D
-from lotflow.plans.pipelines import auctions_job, vehicle_report_job, vin_stats_job
+from lotflow.plans.pipelines import (
+    archive_publish_job,
+    auctions_job,
+    run_all_jobs,
+    uploads_job,
+    vehicle_report_job,
+    vin_stats_job,
+)
+from lotflow.plans.reconciliation import load_reconciliation as load_outcome_counts
 from lotflow.plans.warehouse import StepStopped, Warehouse
 from lotflow.schemas import VIEW_RENAMES
 from lotflow.session import new_work_dir, stage
@@ -70,6 +78,20 @@ def open_warehouse(spark: SparkSession, tables_dir: str, listings: bool = True)
     return wh
 
 
+def _warehouse(spark: SparkSession, tables_dir: str, *names: str) -> Warehouse:
+    """A fresh warehouse that holds only the named tables as given."""
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    wh.seed({name: f"{tables_dir.rstrip('/')}/{name}.parquet" for name in names})
+    return wh
+
+
+def _landed(name: str, rows: DataFrame) -> DataFrame:
+    """Rows as their landing table holds them after being replaced."""
+    landing = Warehouse(rows.sparkSession, new_work_dir(rows.sparkSession, "warehouse")).landing(name, rows.schema)
+    landing.replace(rows, "landing")
+    return landing.read()
+
+
 def _counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], "target string, rows bigint")
 
@@ -103,11 +125,8 @@ def daily_cycle_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     only those the auction job did not add)."""
     wh = open_warehouse(spark, tables_dir)
     pages, dealers = _pages(spark, tables_dir), _dealers(spark, tables_dir)
-    rows = []
-    for job, counts in (("auctions", auctions_job(wh, pages, RUN_TS)),
-                        ("vin_stats", vin_stats_job(wh, pages, dealers, RUN_TS)),
-                        ("vehicle_report", vehicle_report_job(wh, pages, dealers, RUN_TS))):
-        rows += [(job, target, int(n)) for target, n in counts.items()]
+    rows = [(job, target, int(n)) for job, counts in run_all_jobs(wh, pages, dealers, RUN_TS).items()
+            for target, n in counts.items()]
     return spark.createDataFrame(rows, "job string, target string, rows bigint")
 
 
@@ -132,15 +151,67 @@ def auctions_load_resume(spark: SparkSession, tables_dir: str, stop_after: int =
     return _counts(spark, {t: wh.table(t).count() for t in targets})
 
 
+def first_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new warehouse filled by all three jobs from nothing: every vehicle with
+    its names and how many readings, listings and view rows it has."""
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    run_all_jobs(wh, _pages(spark, tables_dir), _dealers(spark, tables_dir), RUN_TS)
+    return P.vehicle_coverage(*[wh.table(name).read() for name in (
+        "vehicles", "car_make", "car_model", "odometer", "auctions", "daily_views")])
+
+
+def rejected_days_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantined dealer-days of all three feeds after the jobs ran twice."""
+    wh = open_warehouse(spark, tables_dir)
+    for _ in range(2):
+        run_all_jobs(wh, _pages(spark, tables_dir), _dealers(spark, tables_dir), RUN_TS)
+    return wh.table("rejected_days").read().select("feed", "dealer_id", "request_date", "reason")
+
+
+def late_pages_catch_up(spark: SparkSession, tables_dir: str, cut: dt.datetime = dt.datetime(2024, 2, 15),
+                        run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Daily views appended by a first run over the pages fetched before ``cut``,
+    and by a second one with the same run time when all pages are there."""
+    wh = open_warehouse(spark, tables_dir, listings=False)
+    pages, dealers, views = _pages(spark, tables_dir), _dealers(spark, tables_dir), wh.table("daily_views")
+    added = []
+    for run, seen in ((1, pages.where(F.col("fetched_at") < F.lit(cut))), (2, pages)):
+        before = set(views.segments())
+        vin_stats_job(wh, seen, dealers, run_ts)
+        vehicle_report_job(wh, seen, dealers, run_ts)
+        rows = views.read(exclude=before.__contains__)
+        added.append(rows.select(F.lit(run).alias("run"), *rows.columns))
+    return added[0].unionByName(added[1])
+
+
+def archive_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings of the stored archive that were never published, as appended to the listing table."""
+    wh = _warehouse(spark, tables_dir, "car_make", "car_model", "vehicles", "odometer", "auctions")
+    before = set(wh.table("auctions").segments())
+    archive_publish_job(wh, io.archive_scan(spark, f"{tables_dir}/auction_archive.parquet"), RUN_TS)
+    return wh.table("auctions").read(exclude=before.__contains__)
+
+
+def load_reconciliation(spark, d):
+    """What became of every entry the dealer feeds sent: inserted, or left out and why."""
+    return load_outcome_counts(_pages(spark, d), _dealers(spark, d), table(spark, d, "daily_views"))
+
+
+def odometer_rollback(spark, d):
+    """Odometer readings below an earlier one of the same vehicle."""
+    return P.odometer_rollback(table(spark, d, "odometer"))
+
+
 def make_model_catalog_refresh(spark, d):
     """New makes and models named by either the auction or the vehicle report feed, numbered in one run."""
-    return P.make_model_catalog_refresh(_pages(spark, d), _dealers(spark, d), table(spark, d, "car_make"),
-                                        table(spark, d, "car_model"), RUN_TS)
+    wh = _warehouse(spark, d, "car_make", "car_model")
+    return P.make_model_catalog_refresh(_pages(spark, d), _dealers(spark, d), wh, RUN_TS)
 
 
 def landing_cast_rejects(spark, d):
     """Every landing value its warehouse type cannot read, set aside instead of aborting a load."""
-    return P.landing_cast_rejects(_pages(spark, d))
+    wh = _warehouse(spark, d)
+    return wh.insert("cast_rejects", lambda _: P.landing_cast_rejects(_pages(spark, d), RUN_TS))
 
 
 def vehicle_dimension_view(spark, d):
@@ -168,8 +239,10 @@ def json_document_export(spark, d):
 # --- feeds ----------------------------------------------------------------------
 
 def feed_response_check(spark, d):
-    """Usable or rejected, with the reason, for every feed, dealer and day."""
-    return S.feed_response_check(_pages(spark, d))
+    """Usable or rejected, with the reason, for every feed, dealer and day; rejected ones are kept for review."""
+    checks = stage(S.feed_response_check(_pages(spark, d)), "day-checks")
+    _warehouse(spark, d).insert("rejected_days", lambda _: checks.where("not accepted"))
+    return checks
 
 
 def feed_page_cutoff(spark, d):
@@ -250,17 +323,32 @@ def select_columns(spark, d):
 
 def landing_views_carguru(spark, d):
     """The all-text VIN statistics landing table."""
-    return V.landing_views_carguru(_pages(spark, d), RUN_TS)
+    return _landed("views_carguru", V.landing_views_carguru(_pages(spark, d), RUN_TS))
 
 
 def landing_views_cars_com(spark, d):
     """The 22-column all-text vehicle report landing table."""
-    return R.landing_views_cars_com(_pages(spark, d), RUN_TS)
+    return _landed("views_cars_com", R.landing_views_cars_com(_pages(spark, d), RUN_TS))
 
 
 def landing_auctions(spark, d):
     """The all-text auction landing table of cleaned listing rows."""
-    return A.landing_auctions(_pages(spark, d))
+    return _landed("auctions", A.landing_auctions(_pages(spark, d)))
+
+
+def landing_replace(spark, d, split: dt.date = dt.date(2024, 2, 15)):
+    """The auction landing table right after each of two runs, over the days before and from ``split``."""
+    landing, pages, held = None, _pages(spark, d), []
+    early = F.col("request_date") < F.lit(split)
+    for run, seen in ((1, pages.where(early)), (2, pages.where(~early))):
+        rows = A.landing_auctions(seen)
+        landing = landing or Warehouse(spark, new_work_dir(spark, "warehouse")).landing("auctions", rows.schema)
+        landing.replace(rows, f"run-{run}")
+        held.append(landing.read().select(F.lit(run).alias("run"), "page_id", "pos", "auction_id", "vin", "sale_date",
+                                          "make_id", "mileage", "comments"))
+    landing.drop("dropped")
+    left = landing.read().select(F.lit(3).alias("run"), *held[0].columns[1:])
+    return held[0].unionByName(held[1]).unionByName(left)
 
 
 def stringify_columns(spark, d):
@@ -295,9 +383,15 @@ def drop_duplicate_columns(spark, d):
 
 def upload_transcode(spark, d):
     """Re-encode every upload as a UTF-8 caret-delimited file; returns the cells."""
-    cells = U.transcode_cells(table(spark, d, "dealer_uploads"))
-    U.write_transcoded(cells, new_work_dir(spark, "uploads-utf8"))
-    return cells
+    records = stage(U.clean_records(table(spark, d, "dealer_uploads")), "upload-records")
+    U.write_records(records, new_work_dir(spark, "uploads-utf8"))
+    return U.record_cells(records)
+
+
+def upload_landing_load(spark, d):
+    """Every dealer upload file, cleaned, in one landing table; also written as UTF-8 files."""
+    wh = _warehouse(spark, d)
+    return uploads_job(wh, table(spark, d, "dealer_uploads"), new_work_dir(spark, "uploads-utf8"))
 
 
 # --- archives ---------------------------------------------------------------------
@@ -309,17 +403,21 @@ def archive_scan(spark, d):
 
 def auction_archive_merge(spark, d):
     """The listing archive after adding the stored pages; existing rows win."""
-    return A.auction_archive_merge(io.archive_scan(spark, f"{d}/auction_archive.parquet"), _pages(spark, d))
+    archive = _warehouse(spark, d).table("auction_archive")
+    archive.replace(A.auction_archive_merge(io.archive_scan(spark, f"{d}/auction_archive.parquet"), _pages(spark, d)), "merge")
+    return archive.read()
 
 
 def vin_stats_archive_merge(spark, d):
     """One archived VIN statistics row per dealer, day and VIN, the first received."""
-    return V.vin_stats_archive_merge(_pages(spark, d))
+    rows = _warehouse(spark, d).insert("vin_stats_archive", lambda _: V.vin_stats_archive_merge(_pages(spark, d)))
+    return rows.select("dealer_id", F.col("date").cast("date").alias("date"), "vin", "vdps", "srps", "fields")
 
 
 def report_archive_merge(spark, d):
     """Each distinct vehicle report row once per dealer."""
-    return R.report_archive_merge(_pages(spark, d))
+    rows = _warehouse(spark, d).insert("report_archive", lambda _: R.report_archive_merge(_pages(spark, d)))
+    return rows.select(*R.ARCHIVE_COLUMNS)
 
 
 def archive_partitioned_write(spark, d):
@@ -514,9 +612,19 @@ def _report_landing(spark, d):
     return stage(R.landing_with_batch(_pages(spark, d), _dealers(spark, d), RUN_TS), "report-landing")
 
 
+def _insert_auction_makes(wh, staged):
+    return wh.insert("car_make", lambda makes: A.load_auction_makes(staged, makes, RUN_TS))
+
+
+def _insert_auction_models(wh, staged):
+    none = wh.table("car_make").read().limit(0)
+    return wh.insert("car_model", lambda models: A.load_auction_models(
+        staged, wh.table("car_make").read(), models, RUN_TS, none))
+
+
 def load_auction_makes(spark, d):
     """New makes named by the staged listings."""
-    return A.load_auction_makes(_staged(spark, d), table(spark, d, "car_make"), RUN_TS)
+    return _insert_auction_makes(_warehouse(spark, d, "car_make"), _staged(spark, d))
 
 
 def assign_surrogate_keys(spark, d):
@@ -526,37 +634,34 @@ def assign_surrogate_keys(spark, d):
 
 def load_auction_models(spark, d):
     """New models of known makes named by the staged listings."""
-    return A.load_auction_models(_staged(spark, d), table(spark, d, "car_make"), table(spark, d, "car_model"),
-                                 RUN_TS)
-
-
-def _auction_dimensions(spark, d, staged):
-    car_make, car_model = table(spark, d, "car_make"), table(spark, d, "car_model")
-    new_makes = stage(A.load_auction_makes(staged, car_make, RUN_TS), "new-makes")
-    new_models = stage(A.load_auction_models(staged, car_make, car_model, RUN_TS, new_makes), "new-models")
-    return D.with_new_rows(car_make, new_makes), D.with_new_rows(car_model, new_models)
+    wh, staged = _warehouse(spark, d, "car_make", "car_model"), _staged(spark, d)
+    _insert_auction_makes(wh, staged)
+    return _insert_auction_models(wh, staged)
 
 
 def load_auction_vehicles(spark, d):
     """One new vehicle row per auctioned VIN."""
-    staged = _staged(spark, d)
-    makes, models = _auction_dimensions(spark, d, staged)
-    return A.load_auction_vehicles(staged, makes, models, table(spark, d, "vehicles"), RUN_TS)
+    wh, staged = _warehouse(spark, d, "car_make", "car_model", "vehicles"), _staged(spark, d)
+    _insert_auction_makes(wh, staged)
+    _insert_auction_models(wh, staged)
+    return wh.insert("vehicles", lambda vehicles: A.load_auction_vehicles(
+        staged, wh.table("car_make").read(), wh.table("car_model").read(), vehicles, RUN_TS))
 
 
 def load_odometer(spark, d):
     """New odometer readings from the staged listings."""
-    return A.load_odometer(_staged(spark, d), table(spark, d, "odometer"))
+    return _warehouse(spark, d, "odometer").insert("odometer", lambda known: A.load_odometer(_staged(spark, d), known))
 
 
 def load_auctions(spark, d):
     """New published listings."""
-    return A.load_auctions(_staged(spark, d), table(spark, d, "auctions"), RUN_TS)
+    return _warehouse(spark, d, "auctions").insert("auctions", lambda known: A.load_auctions(_staged(spark, d), known, RUN_TS))
 
 
 def load_vin_stats_views(spark, d):
     """New daily VIN statistics views."""
-    return V.load_vin_stats_views(_pages(spark, d), _dealers(spark, d), table(spark, d, "daily_views"), RUN_TS)
+    return _warehouse(spark, d, "daily_views").insert("daily_views", lambda views: V.load_vin_stats_views(
+        _pages(spark, d), _dealers(spark, d), views, RUN_TS))
 
 
 def table_append(spark, d):
@@ -569,30 +674,42 @@ def table_append(spark, d):
     return views.read()
 
 
+def _insert_report_makes(wh, landing):
+    return wh.insert("car_make", lambda makes: R.load_report_makes(landing, makes, RUN_TS))
+
+
+def _insert_report_models(wh, landing):
+    none = wh.table("car_make").read().limit(0)
+    return wh.insert("car_model", lambda models: R.load_report_models(
+        landing, wh.table("car_make").read(), models, RUN_TS, none))
+
+
 def load_report_makes(spark, d):
     """New makes named by the vehicle report."""
-    return R.load_report_makes(_report_landing(spark, d), table(spark, d, "car_make"), RUN_TS)
+    return _insert_report_makes(_warehouse(spark, d, "car_make"), _report_landing(spark, d))
 
 
 def load_report_models(spark, d):
     """New models of known makes named by the vehicle report."""
-    return R.load_report_models(_report_landing(spark, d), table(spark, d, "car_make"),
-                                table(spark, d, "car_model"), RUN_TS)
+    wh, landing = _warehouse(spark, d, "car_make", "car_model"), _report_landing(spark, d)
+    _insert_report_makes(wh, landing)
+    return _insert_report_models(wh, landing)
 
 
 def load_report_vehicles(spark, d):
     """New vehicles seen in the vehicle report."""
-    landing = _report_landing(spark, d)
-    car_make, car_model = table(spark, d, "car_make"), table(spark, d, "car_model")
-    new_makes = stage(R.load_report_makes(landing, car_make, RUN_TS), "new-makes")
-    new_models = stage(R.load_report_models(landing, car_make, car_model, RUN_TS, new_makes), "new-models")
-    return R.load_report_vehicles(landing, D.with_new_rows(car_make, new_makes),
-                                  D.with_new_rows(car_model, new_models), table(spark, d, "vehicles"), RUN_TS)
+    wh, landing = _warehouse(spark, d, "car_make", "car_model", "vehicles"), _report_landing(spark, d)
+    _insert_report_makes(wh, landing)
+    _insert_report_models(wh, landing)
+    rows = wh.insert("vehicles", lambda vehicles: R.vehicles_row(R.load_report_vehicles(
+        landing, wh.table("car_make").read(), wh.table("car_model").read(), vehicles, RUN_TS)))
+    return rows.select("vin", "make_id", "model_id", "model_year", "engine_description", "date_updated", "date_created")
 
 
 def load_report_views(spark, d):
     """New daily vehicle report views."""
-    return R.load_report_views(_report_landing(spark, d), table(spark, d, "daily_views"))
+    return _warehouse(spark, d, "daily_views").insert(
+        "daily_views", lambda views: R.load_report_views(_report_landing(spark, d), views))
 
 
 # --- joins -----------------------------------------------------------------------------

@@ -9,6 +9,8 @@ of listings with no key at all) still spreads over every task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -109,6 +111,49 @@ def anti_join_scoped(df: DataFrame, target: DataFrame, keys: Sequence[str], sour
     return anti_join(df, target.filter(F.col("source") == source), keys, null_safe=null_safe)
 
 
+#: Bits of the map that a sieve sends to every task: 16 MB at most, however large the batch.
+SIEVE_BITS = 1 << 27
+
+
+def sieve(target: DataFrame, target_key: Column, batch: DataFrame, key: Column) -> DataFrame:
+    """The target's rows whose key may occur in the batch; few others pass, and no match is lost.
+
+    Hashes of the batch's keys set bits of a map of bounded size, and each target
+    row looks up its own bit where it was read.  So only about the rows that can
+    match reach a join, not the whole target.  Rows with a NULL key do not pass.
+    """
+    def place(c: Column) -> Column:
+        return F.pmod(F.xxhash64(c), F.lit(SIEVE_BITS)) + 1
+
+    maps = (batch.where(key.isNotNull()).select(place(key).alias("_at"))
+            .groupBy(F.bitmap_bucket_number("_at").alias("_bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_at")).alias("_map")))
+    at = place(target_key)
+    bit = F.bitmap_bit_position(at)
+    byte = F.conv(F.hex(F.substring("_map", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = target.where(target_key.isNotNull()).join(F.broadcast(maps), F.bitmap_bucket_number(at) == F.col("_bucket"))
+    return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*[target[c] for c in target.columns])
+
+
+def load_outcomes(df: DataFrame, loaded: DataFrame, loaded_key: Sequence[str], key: Sequence[str],
+                  batch: Sequence[str], skip_null: Column) -> DataFrame:
+    """``df`` with the ``outcome`` of loading each row by the rule "the first batch wins".
+
+    ``already_loaded``: the target ``loaded`` holds its ``loaded_key`` (NULL equals
+    NULL).  ``earlier_batch``: an earlier batch has the same ``key``; rows where
+    ``skip_null`` is true never give way.  ``inserted``: all others.
+    """
+    held = _keys_only(loaded, loaded_key).withColumn("_held", F.lit(True))
+    order = F.struct(*batch)
+    firsts = (df.where(~skip_null).groupBy(*[F.col(c).alias(f"_f{i}") for i, c in enumerate(key)])
+              .agg(F.min(order).alias("_first")))
+    rows = df.join(held, reduce(and_, [df[c].eqNullSafe(held[f"_k{i}"]) for i, c in enumerate(loaded_key)]), "left")
+    rows = rows.join(firsts, reduce(and_, [df[c].eqNullSafe(firsts[f"_f{i}"]) for i, c in enumerate(key)]), "left")
+    outcome = (F.when(F.col("_held"), "already_loaded")
+               .when(~skip_null & (order != F.col("_first")), "earlier_batch").otherwise("inserted"))
+    return rows.select(*[df[c] for c in df.columns], outcome.alias("outcome"))
+
+
 def sentinel_key(df: DataFrame, text_cols: Sequence[str], ts_cols: Sequence[str],
                  names: Sequence[str]) -> list[Column]:
     """Matching key with NULL text as '' and a NULL timestamp as 2020-01-01."""

@@ -25,7 +25,7 @@ from lotflow.functions.parse import (
     parse_timestamp,
     parse_us_date,
 )
-from lotflow.functions.text import normalize_name, unpack_list
+from lotflow.functions.text import normalize_name, null_tokens, unpack_list
 from lotflow.operators.landing import clean_text
 from lotflow.operators.lookup import make_model_lookup
 from lotflow.operators.merge import (
@@ -36,6 +36,7 @@ from lotflow.operators.merge import (
     keep_first,
     max_survivorship,
     sentinel_key,
+    sieve,
 )
 from lotflow.plans.dimensions import (
     make_candidates,
@@ -126,18 +127,17 @@ def typed_listing(run_date: dt.date) -> list[Column]:
     ]
 
 
-def merge_partial_rows(landing: DataFrame) -> DataFrame:
+def merge_partial_rows(landing: DataFrame, order: tuple[str, ...] = ("page_no", "pos", "page_id")) -> DataFrame:
     """One row per batch and raw listing key; every other column takes its
     first non-null value in arrival order."""
     keyed = landing.withColumn("batch_date", F.col("request_date"))
     others = [col for col in AUCTION_COLUMNS if col not in AUCTION_STAGE_KEY]
-    return first_non_null(keyed, ["batch_date", *AUCTION_STAGE_KEY], others,
-                          [F.col("page_no"), F.col("pos"), F.col("page_id")])
+    return first_non_null(keyed, ["batch_date", *AUCTION_STAGE_KEY], others, order)
 
 
-def stage_landing(landing: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def stage_landing(landing: DataFrame, run_ts: dt.datetime, **order) -> DataFrame:
     """Merged and typed staged listings from landing rows."""
-    merged = merge_partial_rows(landing)
+    merged = merge_partial_rows(landing, **order)
     return merged.select("batch_date", *typed_listing(run_date_of(run_ts))).select(*STAGED_COLUMNS)
 
 
@@ -156,6 +156,23 @@ def auction_typed_projection(pages: DataFrame, run_ts: dt.datetime) -> DataFrame
 
 # --- archive ----------------------------------------------------------------
 
+_STORED_ORDER = ("stored_file", "stored_row")
+_WHOLE_NUMBERS = ("mileage", "sale_year", "model_year")
+
+
+def stage_archive(archive: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Archived listings merged and typed like those of one batch of pages, in stored order.
+
+    Archives written from data frames hold whole numbers such as ``2018.0``; they are read as 2018.
+    """
+    landing = archive.select(
+        *[F.regexp_replace(c, r"^([0-9]+)\.0\z", "$1").alias(c) if c in _WHOLE_NUMBERS else F.col(c) for c in AUCTION_COLUMNS],
+        F.lit(run_date_of(run_ts)).alias("request_date"),
+        F.col("_metadata.file_path").alias("stored_file"), F.col("_metadata.row_index").alias("stored_row"))
+    cleaned = landing.withColumns({c: null_tokens(c) for c in AUCTION_COLUMNS})
+    return stage_landing(cleaned, run_ts, order=_STORED_ORDER)
+
+
 def archive_as_text(archive: DataFrame) -> DataFrame:
     """Archive rows with the stored text 'nan' read as NULL."""
     return archive.select(*[F.when(F.col(c) != "nan", F.col(c)).alias(c) for c in AUCTION_COLUMNS])
@@ -250,7 +267,8 @@ def load_auction_vehicles(staged: DataFrame, car_make: DataFrame, car_model: Dat
     """
     cands = make_model_lookup(staged.filter(F.col("vin").isNotNull()), "make", "model",
                               car_make, car_model)
-    fresh = anti_join(cands, vehicles, [F.upper(F.col("vin"))], target_keys=[F.upper(F.col("vin"))])
+    vin = F.upper(F.col("vin"))
+    fresh = anti_join(cands, sieve(vehicles, vin, staged, vin), [vin], target_keys=[vin])
     first = first_batch_wins(fresh, [F.upper(F.col("vin"))], _batch())
     maxed = max_survivorship(first, "vin", VEHICLE_TEXT + ["frame_damage", "salvage_title", "model_year",
                                                           "make_id", "model_id"])

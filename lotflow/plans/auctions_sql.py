@@ -383,8 +383,13 @@ _CHECKS = [
     ("mileage", lambda c: parse_integer_sql(c, "BIGINT")),
 ]
 
+_REPORT_NUMBERS = {"vehicleYear": "vehicleInfo", "detailViews": "contactSummary", "searchViews": "contactSummary"}
+
 LANDING_CAST_REJECTS_SQL = f"""
-WITH {LANDING_CTES}, {elements_cte("vin_stats", "stat_elements")},
+WITH {LANDING_CTES}, {elements_cte("vin_stats", "stat_elements")}, {elements_cte("vehicle_report", "report_elements")},
+report AS (
+  SELECT page_id, pos, {", ".join(clean_sql(f"json_extract_string(e, '$.{o}.{c}')", ",") + f" AS {c}" for c, o in _REPORT_NUMBERS.items())}
+  FROM report_elements WHERE json_type(e, '$.vehicleInfo') = 'OBJECT'),
 stats AS (
   SELECT page_id, pos, {clean_sql("json_extract_string(e, '$.vdps')", ",")} AS vdps,
          {clean_sql("json_extract_string(e, '$.srps')", ",")} AS srps
@@ -393,7 +398,9 @@ stats AS (
     [f"SELECT 'auctions' AS feed, page_id, pos, '{c}' AS column_name, {c} AS value FROM landing "
      f"WHERE {c} IS NOT NULL AND ({reader(c)}) IS NULL" for c, reader in _CHECKS]
     + [f"SELECT 'vin_stats', page_id, pos, '{c}', {c} FROM stats WHERE {c} IS NOT NULL AND ({parse_integer_sql(c)}) IS NULL"
-       for c in ("vdps", "srps")])
+       for c in ("vdps", "srps")]
+    + [f"SELECT 'vehicle_report', page_id, pos, '{c}', {c} FROM report WHERE {c} IS NOT NULL AND ({parse_integer_sql(c)}) IS NULL"
+       for c in _REPORT_NUMBERS])
 
 MAKE_MODEL_CATALOG_REFRESH_SQL = f"""
 WITH {STAGED_CTES}, {elements_cte("vehicle_report", "report_elements")},

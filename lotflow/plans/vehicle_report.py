@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lotflow.functions.parse import local_timestamp, parse_integer
 from lotflow.operators.landing import clean_text, rename_columns, select_columns, stamp_lineage
 from lotflow.operators.lookup import make_model_lookup
-from lotflow.operators.merge import anti_join, anti_join_exact, first_batch_wins, first_non_null
+from lotflow.operators.merge import anti_join, anti_join_exact, first_batch_wins, first_non_null, sieve
 from lotflow.plans.dimensions import (
     make_candidates,
     model_candidates,
@@ -137,7 +137,7 @@ def load_report_vehicles(landing: DataFrame, car_make: DataFrame, car_model: Dat
         ["request_date", "dealer_ord", "vin"], ["make", "model", "year"],
         [F.col("page_no"), F.col("pos"), F.col("page_id")])
     resolved = make_model_lookup(per_batch, "make", "model", car_make, car_model)
-    fresh = anti_join_exact(resolved, vehicles, ["vin"])
+    fresh = anti_join_exact(resolved, sieve(vehicles, F.col("vin"), landing, F.col("vin")), ["vin"])
     first = first_batch_wins(fresh, ["vin"], _batch())
     ts = local_timestamp(run_ts)
     out = first.select(
@@ -168,8 +168,9 @@ def typed_report_views(landing: DataFrame) -> DataFrame:
 
 def load_report_views(landing: DataFrame, daily_views: DataFrame) -> DataFrame:
     """New daily views matched on VIN (NULL equal), day and the row's own source;
-    per key only the earliest batch's rows, repeats included."""
+    per VIN only the earliest batch's rows, repeats included.  Rows without a VIN
+    never give way to another batch: they may be any vehicle's."""
     typed = typed_report_views(landing)
     fresh = anti_join(typed, daily_views, ["vin", "source", "date_occurred"], null_safe=True)
-    first = first_batch_wins(fresh, ["vin", "source", "date_occurred"], _batch())
+    first = first_batch_wins(fresh, ["vin", "source", "date_occurred"], _batch(), skip_null=F.col("vin").isNull())
     return first.select("vdp", "srp", "source", "vin", "date_occurred", "date_created")

@@ -94,7 +94,8 @@ fresh AS (SELECT * FROM typed t WHERE NOT EXISTS (
             SELECT 1 FROM daily_views v WHERE v.vin IS NOT DISTINCT FROM t.vin
               AND v.source = t.source AND v.date_occurred = t.date_occurred))
 SELECT vdp, srp, source, vin, date_occurred, date_created FROM fresh
-QUALIFY (request_date, dealer_ord) = min((request_date, dealer_ord)) OVER (PARTITION BY vin, source, date_occurred)
+QUALIFY vin IS NULL
+  OR (request_date, dealer_ord) = min((request_date, dealer_ord)) OVER (PARTITION BY vin, source, date_occurred)
 """
 
 FIRST_NON_NULL_MERGE_SQL = f"""

@@ -80,6 +80,10 @@ class Table:
                 return entry
         return None
 
+    def segments(self) -> list[str]:
+        """Names of all committed segments, oldest first."""
+        return [entry["segment"] for entry in self._log()]
+
     def _visible_folders(self, exclude: Callable[[str], bool] | None = None) -> list[str]:
         folders: list[str] = []
         for entry in self._log():
@@ -99,7 +103,7 @@ class Table:
 
     def read(self, exclude: Callable[[str], bool] | None = None) -> DataFrame:
         """Committed rows; ``exclude`` hides segments by name (for example the
-        ones a retried step is about to write again)."""
+        ones a retried step is about to write again, or those of earlier runs)."""
         folders = self._visible_folders(exclude)
         if not folders:
             return self.spark.createDataFrame([], self.schema)
@@ -133,6 +137,8 @@ class Table:
         target = f"{self.path}/{folder}"
         aligned = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         written = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        if self.partition_by:
+            aligned = aligned.hint("rebalance", *self.partition_by)
         writer = aligned.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -165,12 +171,13 @@ class Table:
         return -1
 
     def replace(self, df: DataFrame, segment: str) -> int:
-        """Make ``df`` the whole content of the table."""
+        """Make ``df`` the whole content of the table; without rows, the table stays as it was."""
         done = self.committed(segment)
         if done is not None and done["kind"] == "replace":
             return done["rows"]
         folder, rows = self._write(df, segment)
-        self._record(segment, folder, "replace", rows)
+        if rows:
+            self._record(segment, folder, "replace", rows)
         return rows
 
     def compact(self, segment: str, files: int | None = None) -> int:
@@ -236,6 +243,15 @@ REJECTS = T.StructType([
 ])
 
 
+CAST_REJECTS = T.StructType([
+    T.StructField("feed", T.StringType()),
+    T.StructField("page_id", T.LongType()),
+    T.StructField("pos", T.IntegerType()),
+    T.StructField("column_name", T.StringType()),
+    T.StructField("value", T.StringType()),
+])
+
+
 class Warehouse:
     """The six warehouse tables, the text archives, landing and reject tables."""
 
@@ -261,6 +277,8 @@ class Warehouse:
             return Table(self.spark, f"{self.root}/{name}", REPORT_ARCHIVE, ["dealer_id"])
         if name == "rejected_days":
             return Table(self.spark, f"{self.root}/{name}", REJECTS)
+        if name == "cast_rejects":
+            return Table(self.spark, f"{self.root}/{name}", CAST_REJECTS)
         raise KeyError(name)
 
     def landing(self, name: str, schema: T.StructType) -> Table:
@@ -269,6 +287,12 @@ class Warehouse:
             self._tables[key] = Table(self.spark, f"{self.root}/{key}", schema)
         return self._tables[key]
 
+    def insert(self, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Append the rows that ``build`` makes from the table's present content; returns those rows as stored."""
+        table, segment = self.table(name), f"insert-{uuid.uuid4().hex}"
+        table.append(build(table.read()), segment)
+        return table.read(exclude=lambda other: other != segment)
+
     def seed(self, tables: dict[str, DataFrame | str]) -> None:
         """Initial contents: a DataFrame is written, a path is referenced as is
         (for example an existing warehouse export that is never modified)."""

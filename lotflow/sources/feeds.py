@@ -4,8 +4,8 @@ A stored response is one row of ``feed_pages(page_id, feed, dealer_id,
 request_date, page_no, status, fetched_at, body)``.  Which pages count and
 which dealer-days are rejected is decided on page metadata alone, so only
 small rows are shuffled for those decisions.  Bodies are parsed with a
-declared schema whose leaves are text and exploded where they sit; they cross
-the network once, when the accepted page ids are joined back to them.
+declared schema whose leaves are text and exploded where they sit; whole bodies
+never cross the network.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotflow.functions.text import array_first_non_null, pack_list
+from lotflow.session import stage
 from lotflow.schemas import (
     AUCTION_COLUMN_MAP,
     BODY_SCHEMAS,
@@ -27,7 +28,9 @@ META = ["page_id", "feed", "dealer_id", "request_date", "page_no", "status", "fe
 
 
 # A JSON number and all that lies before it since the last one, strings whole.
-_BARE_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# Text such as 1.2.3 is no number and stays as it is, so that the reader rejects it.
+_BARE_NUMBER = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+                r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-])')
 # Finds bodies with a number that the JSON reader would write differently; whole numbers keep their digits.
 _REWRITTEN_NUMBER = r'[:,\[]\s*+(?:-0|-?[0-9]++[.eE])'
 
@@ -166,11 +169,20 @@ def explode_elements(pages: DataFrame, feed: str) -> DataFrame:
 
 
 def _elements(pages: DataFrame, feed: str, meta: DataFrame | None = None) -> DataFrame:
-    """Elements of the accepted pages of ``feed``: decisions are made on
-    metadata, then the chosen page ids are joined back to their bodies."""
-    chosen = accepted_pages(pages, feed, meta)
-    bodies = pages.filter(F.col("feed") == feed).select("page_id", "body")
-    return explode_elements(bodies.join(chosen, "page_id"), feed)
+    """Elements of the accepted pages of ``feed``.
+
+    Bodies are parsed where they are read; the few pages that do not count
+    (older copies, failures, rejected days) are taken out by their ids.
+    """
+    if meta is None:
+        meta = stage(page_meta(pages, [feed]), f"{feed}-pages")
+    chosen = accepted_pages(pages, feed, meta).select("page_id")
+    excluded = stage(meta.select("page_id").join(chosen, "page_id", "left_anti"), "excluded-pages")
+    elements = explode_elements(pages.filter(F.col("feed") == feed), feed)
+    # Naming ``pos`` keeps the join behind the parsing: should the ids be too many
+    # to send to every task, elements are shuffled and not whole bodies.
+    page = F.when(F.col("pos") > 0, elements["page_id"])
+    return elements.join(excluded, page == excluded["page_id"], "left_anti")
 
 
 def page_failure(feed: str) -> Column:
