@@ -54,8 +54,11 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", header: bool
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write Parquet with one folder per value of ``partition_col``."""
-    df.write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+    """Write Parquet with one folder per value of ``partition_col``.
+
+    Rows meet by value first: a small one gets one file, and a large one is split by size.
+    """
+    df.hint("rebalance", partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -114,7 +114,8 @@ def test_compaction_keeps_rows_and_supersedes_segments(spark):
 @pytest.mark.parametrize("job", ["auctions", "vin_stats", "vehicle_report"])
 def test_new_pages_load_under_a_repeated_run_time(spark, sf_small, pages, job):
     dealers = jobs.table(spark, sf_small, "dealers")
-    early = pages.where("request_date < '2024-02-15'")
+    days = sorted(r.request_date for r in pages.where(F.col("feed") == job).select("request_date").collect())
+    early = pages.where(F.col("request_date") < F.lit(days[len(days) // 2]))
 
     def load(wh, rows, run_ts):
         if job == "auctions":

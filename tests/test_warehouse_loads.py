@@ -155,7 +155,8 @@ def test_a_replaced_landing_table_keeps_only_the_last_run(spark, sf_small):
 
 
 def test_late_pages_load_once(spark, sf_small):
-    cut = sorted(r["fetched_at"] for r in read(sf_small, "feed_pages"))[-40]
+    fetched = sorted(r["fetched_at"] for r in read(sf_small, "feed_pages") if r["feed"] != "auctions")
+    cut = fetched[len(fetched) // 2]
     rows = jobs.late_pages_catch_up(spark, sf_small, cut)
     pages, dealers = jobs.table(spark, sf_small, "feed_pages"), jobs.table(spark, sf_small, "dealers")
     views, wanted = jobs.table(spark, sf_small, "daily_views"), []
@@ -181,11 +182,10 @@ def test_inserts_are_stored_and_a_second_one_adds_nothing(spark, sf_small):
              ("auctions", lambda t: A.load_auctions(staged, t, jobs.RUN_TS)),
              ("daily_views", lambda t: V.load_vin_stats_views(pages, dealers, t, jobs.RUN_TS)),
              ("daily_views", lambda t: R.load_report_views(landing, t))]
-    wh = jobs.open_warehouse(spark, sf_small, listings=False)
+    wh, added = jobs.Warehouse(spark, new_work_dir(spark, "test-inserts")), Counter()
     for name, build in loads:
-        before = wh.table(name).read().count()
-        new = wh.insert(name, build).count()
-        assert wh.table(name).read().count() == before + new and new > 0, name
+        added[name] += wh.insert(name, build).count()
+        assert wh.table(name).read().count() == added[name] > 0, name
         assert wh.insert(name, build).count() == 0, name
 
 
