@@ -19,9 +19,7 @@ In a list of lines with the same rare word, each line first meets its few
 predecessors and the list's earliest line, which settles copies of one passage,
 however many there are.  Only lines still unsettled then meet the whole list.
 
-Spark's own functions do all of the work.  ``docs`` must give the same rows in
-the same partitions whenever it is read, as tables do.  A null text stays null;
-a document that loses all its lines keeps an empty text.
+Spark's own functions do all of the work.  A null text stays null; a document that loses all its lines keeps an empty text.
 """
 
 from __future__ import annotations
@@ -32,6 +30,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lotflow.llm.rows import numbered
 from lotflow.session import stage
 
 SIMILARITY = 0.8
@@ -74,10 +73,9 @@ def _is_short(line: Column) -> Column:
     return (F.size(_words(line)) < MIN_WORDS) & (letters < MIN_LETTERS)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Documents with their row's number and their rank; those without an id come last."""
-    return docs.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("rank"),
-                       F.monotonically_increasing_id().alias("at"), "text")
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Texts with their row's number and their rank; those without an id come last."""
+    return rows.select(F.coalesce("doc.doc_id", F.lit((1 << 63) - 1)).alias("rank"), "at", "doc.text")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -150,9 +148,9 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.where(shared >= SIMILARITY * (F.size("words") + F.size("others") - shared) - 1e-9).select("first").distinct()
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``at`` (number of a document's row) and ``gone``, the numbers of its lines that repeat earlier ones."""
-    docs = _numbered(docs)
+def repeated_lines(rows: DataFrame) -> DataFrame:
+    """``at`` and ``gone``, the numbers of the lines that repeat earlier ones, of numbered rows."""
+    docs = _ranked(rows)
     exact = _by_document(_repeats(docs))
     rest = docs.join(_sized(exact), "at", "left").select(
         "rank", "at", "gone", F.posexplode(F.split("text", "\n")).alias("no", "line"))
@@ -186,12 +184,11 @@ def drop_repeated_lines(docs: DataFrame, removed: str | None = None) -> DataFram
 
     ``removed`` names a column to add: how many lines the document lost.
     """
-    names = docs.columns
-    gone = repeated_lines(docs).select(F.col("at").alias("_at"), F.col("gone").alias("_gone"))
+    names, stored = docs.columns, numbered(docs)
+    gone = repeated_lines(stored).select(F.col("at").alias("_at"), F.col("gone").alias("_gone"))
     lines = F.split("_row.text", "\n")
     kept = F.filter(lines, lambda line, no: ~F.array_contains("_gone", no) | _is_short(line))
-    rows = (docs.select(F.struct(*[docs[c] for c in names]).alias("_row"), F.monotonically_increasing_id().alias("_at"))
-            .join(_sized(gone), "_at", "left")
+    rows = (stored.toDF("_row", "_at").join(_sized(gone), "_at", "left")
             .withColumn("_kept", F.when(F.col("_gone").isNull(), lines).otherwise(kept)))
     text = F.array_join("_kept", "\n").alias("text")
     found = [text if c == "text" else F.col("_row")[c].alias(c) for c in names]

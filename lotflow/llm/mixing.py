@@ -6,9 +6,10 @@ often it is used on average, so that each domain's expected tokens (rate x token
 probability, summed over all documents) match its target.
 
 The rates solve a least-squares problem with nonnegative rates by projected
-gradient descent.  A step is one aggregation over all documents that yields one
-number per domain; rates are never collected, since a document's rate follows from
-its own probabilities and the steps so far.
+gradient descent with momentum.  A step is one aggregation over all documents that
+yields two numbers per domain; rates are never collected, since a document's rate
+follows from its own probabilities and the steps so far.  The descent ends when every
+target is met, or, if they cannot all be met, when no step brings them closer.
 
 Tokens are words between white space.  Null and empty texts have no tokens and keep
 the rate that their probabilities give.  Domains without a labelled document are
@@ -29,6 +30,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotflow.llm.rows import numbered
 from lotflow.session import stage
 
 #: Wanted share of all tokens per domain.
@@ -40,9 +42,10 @@ ANCHOR, ANCHOR_RATE = "clean", 1.1
 LABELLED_DOCS = 8_000
 FEATURES = 1 << 14
 
-MAX_STEPS = 60
 #: Largest relative deviation from a target at which the descent stops.
 TOLERANCE = 1e-3
+#: Without this relative improvement over so many steps, the rates are as good as they get.
+LEAST_GAIN, PATIENCE = 1e-3, 20
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
@@ -62,9 +65,8 @@ def _quotas(counts: dict[str, int]) -> dict[str, int]:
 
 
 def posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> tuple[DataFrame, list[str]]:
-    """``row``, ``tokens`` and ``p`` (a probability per domain) of every document, and the domains found."""
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), F.monotonically_increasing_id().alias("row"))
+    """``doc_id``, ``row``, ``tokens`` and ``p`` (a probability per domain) of numbered rows, and the domains found."""
+    rows = docs.select("doc.doc_id", F.coalesce("doc.text", F.lit("")).alias("text"), F.col("at").alias("row"))
     known = stage(rows.select("doc_id", "row").join(labelled.where(F.col("domain").isin(domains)), "doc_id"), "labelled")
     counts = {r.domain: r["n"] for r in known.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     found = [d for d in domains if d in counts]
@@ -83,38 +85,61 @@ def posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> tupl
         likely = F.transform(vector_to_array("probability"), lambda x, d: x * F.array(
             *[F.lit(counts[f] / quotas[f]) for f in found])[d])
         p = F.transform(likely, lambda x: x / F.aggregate(likely, F.lit(0.0), lambda a, b: a + b))
-    return stage(features.select("row", F.size(F.array_remove("words", "")).alias("tokens"), p.alias("p")), "posteriors"), found
+    return stage(features.select("doc_id", "row", F.size(F.array_remove("words", "")).alias("tokens"), p.alias("p")), "posteriors"), found
 
 
-def _rate(steps: list[list[float]]) -> Column:
-    """A document's rate after the given steps, each a change per domain."""
+def _rates(steps: list[tuple[float, list[float]]], momentum: float) -> tuple[Column, Column]:
+    """A document's rate after the given steps, and the point from which the next one is taken.
+
+    A step is a momentum and a change per domain.
+    """
     if not steps:
-        return F.lit(1.0)
-    history = F.array(*[F.array(*map(F.lit, step)) for step in steps])
-    return F.aggregate(history, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - sum(
-        F.col("p")[d] * step[d] for d in range(len(steps[0])))))
+        return F.lit(1.0), F.lit(1.0)
+    history = F.array(*[F.array(F.lit(m), *map(F.lit, change)) for m, change in steps])
+
+    def step(state: Column, by: Column) -> Column:
+        ahead = state["rate"] + by[0] * (state["rate"] - state["last"])
+        moved = ahead - sum(F.col("p")[d] * by[d + 1] for d in range(len(steps[0][1])))
+        return F.struct(F.greatest(F.lit(0.0), moved).alias("rate"), state["rate"].alias("last"))
+
+    state = F.aggregate(history, F.struct(F.lit(1.0).alias("rate"), F.lit(1.0).alias("last")), step)
+    return state["rate"], state["rate"] + momentum * (state["rate"] - state["last"])
 
 
 def fit_rates(rows: DataFrame, shares: list[float], anchor: int) -> Column:
-    """The rate of each document of ``posteriors``, as an expression over its ``p``."""
-    def totals(rate: Column) -> list[float]:
-        sums = rows.agg(*[F.sum(F.col("tokens") * rate * F.col("p")[d]) for d in range(len(shares))]).first()
-        return [s or 0.0 for s in sums]
+    """The rate of each document of ``posteriors``, as an expression over its ``p``.
 
-    now = totals(F.lit(1.0))
-    if not all(now):
+    Domains without tokens are left out, and the other shares grow in proportion.
+    """
+    def totals(*rates: Column) -> list[list[float]]:
+        sums = rows.agg(*[F.sum(F.col("tokens") * rate * F.col("p")[d]) for rate in rates for d in range(len(shares))]).first()
+        return [[s or 0.0 for s in sums[i:i + len(shares)]] for i in range(0, len(sums), len(shares))]
+
+    start = totals(F.lit(1.0))[0]
+    if not start[anchor]:
         return F.lit(1.0)
-    start, whole = now, ANCHOR_RATE * now[anchor] / shares[anchor]
-    wanted, steps = [whole * share for share in shares], []
-    while len(steps) < MAX_STEPS and max(abs(n - w) / w for n, w in zip(now, wanted)) > TOLERANCE:
+    shares = [share if n else 0.0 for share, n in zip(shares, start)]
+    wanted = [ANCHOR_RATE * start[anchor] / shares[anchor] * share for share in shares]
+    steps, momentum, best, since, age = [], 0.0, float("inf"), 0, 0
+    now = ahead = start
+    while True:
+        misses = [abs(n - w) / w for n, w in zip(now, wanted) if w]
+        error = sum((n - w) ** 2 / s for n, w, s in zip(now, wanted, start) if s)
+        if max(misses) <= TOLERANCE or since >= PATIENCE:
+            break
+        age = age + 1 if error <= best else 0  # a step too far: momentum starts anew
+        since = 0 if error < best * (1 - LEAST_GAIN) else since + 1
+        best = min(best, error)
         # Residuals relative to the domain's tokens, which bounds the curvature by one.
-        steps.append([(n - w) / s for n, w, s in zip(now, wanted, start)])
-        now = totals(_rate(steps))
-    return _rate(steps)
+        change = [(n - w) / s if s else 0.0 for n, w, s in zip(ahead, wanted, start)]
+        steps.append((momentum, change))
+        momentum = age / (age + 3)
+        now, ahead = totals(*_rates(steps, momentum))
+    return _rates(steps, 0.0)[0]
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, anchor: str = ANCHOR) -> DataFrame:
-    """``row``, ``tokens``, ``domains`` (probability by name), ``rate`` and ``copies`` of every document.
+    """``doc_id``, ``row``, ``tokens``, ``domains`` (probability by name), ``rate`` and ``copies`` of numbered rows.
 
     ``copies`` are whole numbers whose expected value is the rate; a hash of the row decides.
     """
@@ -126,23 +151,18 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     named = F.map_from_arrays(F.array(*map(F.lit, found)), "p") if found else F.create_map().cast("map<string,double>")
     chance = F.pmod(F.xxhash64("row"), F.lit(1 << 20)) / float(1 << 20)
     return rows.withColumn("rate", rate).select(
-        "row", "tokens", named.alias("domains"), "rate", F.floor(F.col("rate") + chance).cast("int").alias("copies"))
+        "doc_id", "row", "tokens", named.alias("domains"), "rate", F.floor(F.col("rate") + chance).cast("int").alias("copies"))
 
 
 def mix(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Documents repeated or left out by their rate, with their columns unchanged.
-
-    ``docs`` must give the same rows in the same partitions each time, as tables do.
-    """
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row"))
-    copies = stage(mixing_rates(docs, labelled).select("row", "copies"), "copies")
-    return (rows.join(copies, "row").select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    """Documents repeated or left out by their rate, with their columns unchanged."""
+    rows = numbered(docs)
+    copies = stage(mixing_rates(rows, labelled).select(F.col("row").alias("at"), "copies"), "copies")
+    return (rows.join(copies, "at").select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
             .select("doc.*"))
 
 
 def document_mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often to use every document, and the domains it belongs to."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    rates = mixing_rates(docs, label_domains(spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    ids = docs.select("doc_id", F.monotonically_increasing_id().alias("row"))
-    return ids.join(rates, "row").drop("row")
+    docs = numbered(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
+    return mixing_rates(docs, label_domains(spark.read.parquet(f"{sf_dir}/labels.parquet"))).drop("row")

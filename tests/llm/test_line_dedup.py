@@ -63,3 +63,15 @@ def test_long_lines_of_few_words_go_as_exact_copies(spark):
     docs = spark.createDataFrame([(1, text), (2, text), (3, song + " la")], "doc_id long, text string").coalesce(1)
     found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert found == {1: text, 2: "\n".join(short), 3: song + " la"}
+
+
+def test_lines_stay_right_when_the_number_of_cores_changes(spark, tmp_path):
+    rows = [(i, f"line {i} of text number {i} only\nthe very same line in many documents") for i in range(300)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(24).write.parquet(f"{tmp_path}/docs")
+    found = line_dedup.drop_repeated_lines(spark.read.parquet(f"{tmp_path}/docs"))
+    try:
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+        texts = {r.doc_id: r.text for r in found.select("*").collect()}
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+    assert texts == {i: text if i == 0 else text.split("\n")[0] for i, text in rows}
