@@ -115,7 +115,10 @@ def test_compaction_keeps_rows_and_supersedes_segments(spark):
 def test_new_pages_load_under_a_repeated_run_time(spark, sf_small, pages, job):
     dealers = jobs.table(spark, sf_small, "dealers")
     days = sorted(r.request_date for r in pages.where(F.col("feed") == job).select("request_date").collect())
-    early = pages.where(F.col("request_date") < F.lit(days[len(days) // 2]))
+    is_early = F.col("request_date") < F.lit(days[len(days) // 2])
+    # Made up: later auction pages repeat earlier listings in the smallest tables, so theirs get other ids.
+    pages = pages.withColumn("body", F.when(is_early, F.col("body")).otherwise(F.replace("body", F.lit('"AU0'), F.lit('"AU9'))))
+    early = pages.where(is_early)
 
     def load(wh, rows, run_ts):
         if job == "auctions":
@@ -124,7 +127,7 @@ def test_new_pages_load_under_a_repeated_run_time(spark, sf_small, pages, job):
 
     results = []
     for hours in (0, 1):
-        wh = jobs.open_warehouse(spark, sf_small, listings=False)
+        wh = jobs.Warehouse(spark, jobs.new_work_dir(spark, "test-warehouse"))  # empty, so every listing is new
         load(wh, early, jobs.RUN_TS)
         results.append(load(wh, pages, jobs.RUN_TS + dt.timedelta(hours=hours)))
     assert results[0] == results[1]
