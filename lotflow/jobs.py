@@ -24,6 +24,8 @@ from lotflow.plans import reports as P
 from lotflow.plans import vehicle_report as R
 from lotflow.plans import vin_stats as V
 from lotflow.plans import dimensions as D
+from lotflow.plans import market as X
+from lotflow.plans import upkeep as W
 from lotflow.plans.pipelines import (
     archive_publish_job,
     auctions_job,
@@ -202,6 +204,45 @@ def odometer_rollback(spark, d):
     return P.odometer_rollback(table(spark, d, "odometer"))
 
 
+def warehouse_audit(spark, d):
+    """Repeated keys and broken references in the six warehouse tables, counted per check."""
+    return W.warehouse_audit(_warehouse(spark, d, *WAREHOUSE_TABLES))
+
+
+def catalog_duplicates_merge(spark, d):
+    """Makes and models held twice, removed in favour of the id that stays."""
+    return W.catalog_duplicates_merge(_warehouse(spark, d, "car_make", "car_model", "vehicles"))
+
+
+def vehicle_attribute_fill(spark, d):
+    """Known vehicles that gained attributes from auction listings."""
+    return W.vehicle_attribute_fill(_warehouse(spark, d, "vehicles"), _staged(spark, d), RUN_TS)
+
+
+def daily_views_correction(spark, d):
+    """The view table after taking over numbers that the feeds have corrected."""
+    return W.daily_views_correction(_warehouse(spark, d, "daily_views"), _pages(spark, d), _dealers(spark, d), RUN_TS)
+
+
+def backfill_plan(spark, d, first_day: dt.date | None = None, last_day: dt.date | None = None):
+    """Days to request again from each dealer and feed; by default within the days of all stored responses."""
+    pages = _pages(spark, d)
+    if first_day is None or last_day is None:
+        stored = pages.agg(F.min("request_date").alias("first"), F.max("request_date").alias("last")).first()
+        first_day, last_day = first_day or stored.first, last_day or stored.last
+    return X.backfill_plan(_dealers(spark, d), S.feed_response_check(pages), first_day, last_day)
+
+
+def listing_price_history(spark, d):
+    """Asking prices of every advertised vehicle by period, as the history table holds them."""
+    return _landed("listing_prices", X.listing_price_history(_report_landing(spark, d)))
+
+
+def auction_to_dealer(spark, d):
+    """The first dealer listing after each auction of a vehicle, with the markup."""
+    return X.auction_to_dealer(table(spark, d, "auctions"), _report_landing(spark, d))
+
+
 def make_model_catalog_refresh(spark, d):
     """New makes and models named by either the auction or the vehicle report feed, numbered in one run."""
     wh = _warehouse(spark, d, "car_make", "car_model")

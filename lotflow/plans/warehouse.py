@@ -251,6 +251,8 @@ CAST_REJECTS = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+AUDIT_FINDINGS = T.StructType([T.StructField("check_name", T.StringType()), T.StructField("found", T.StringType())])
+
 
 class Warehouse:
     """The six warehouse tables, the text archives, landing and reject tables."""
@@ -279,6 +281,8 @@ class Warehouse:
             return Table(self.spark, f"{self.root}/{name}", REJECTS)
         if name == "cast_rejects":
             return Table(self.spark, f"{self.root}/{name}", CAST_REJECTS)
+        if name == "audit_findings":
+            return Table(self.spark, f"{self.root}/{name}", AUDIT_FINDINGS)
         raise KeyError(name)
 
     def landing(self, name: str, schema: T.StructType) -> Table:
