@@ -3,12 +3,10 @@
 Filters read overlapping windows of ``WINDOW`` bytes, one every ``STRIDE`` bytes, over
 the whole text.  Each filter's answers are max-pooled within chunks of the text, the
 chunks' maxima are averaged, and a logistic unit combines them into one probability.
-A last channel tells how much of a chunk's bytes repeat earlier ones, which no window
-can see.
 
 The network is trained with numpy where the job starts, on a bounded sample of
 labelled texts; scoring runs in the tasks.  Null and empty texts are scored alike, as
-one chunk of zero bytes.
+one chunk of zero bytes.  Repeated rows are each scored, alike.
 """
 
 from __future__ import annotations
@@ -21,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotflow.session import stage
+
 WINDOW, STRIDE, FILTERS = 8, 4, 16
 #: Windows pooled together: a chunk is CHUNK * STRIDE bytes.
 CHUNK = 128
@@ -36,7 +36,7 @@ SCORED_BYTES = 1 << 20
 class Network:
     filters: np.ndarray  # (WINDOW, 256, FILTERS): what each byte at each place adds to a filter's answer
     bias: np.ndarray
-    weights: np.ndarray  # (FILTERS + 1,): the last one is for repetition
+    weights: np.ndarray
     offset: float
 
     def pooled(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,13 +54,12 @@ class Network:
         return top, best + np.arange(len(chunks))[:, None] * CHUNK
 
     def score(self, text: bytes) -> float:
-        total, n, repeated = np.zeros(FILTERS), 0, 0.0
+        total, n = np.zeros(FILTERS), 0
         for part in parts(text):
             top, _ = self.pooled(part)
             total += np.maximum(top, 0).sum(axis=0)
             n += len(top)
-            repeated += repetition(part) * len(top)
-        return float(sigmoid(np.append(total, repeated) / n @ self.weights + self.offset))
+        return float(sigmoid(total / n @ self.weights + self.offset))
 
 
 def sigmoid(x: np.ndarray | float) -> np.ndarray | float:
@@ -74,19 +73,6 @@ def parts(text: bytes) -> Iterator[np.ndarray]:
         yield data[start:start + SCORED_BYTES + WINDOW - STRIDE]
 
 
-def repetition(data: np.ndarray) -> float:
-    """Share of 8-byte runs that occur again within the same 8 KB."""
-    if len(data) < 16:
-        return 0.0
-    runs = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)).view("<u8").ravel()
-    places = (runs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.int64)
-    again = 0
-    for start in range(0, len(places), 8192):
-        counts = np.bincount(places[start:start + 8192], minlength=1 << 16)
-        again += int(counts[counts > 1].sum())
-    return again / len(places)
-
-
 def train(texts: list[bytes], labels: np.ndarray, seed: int = 0) -> Network:
     """Fit the network by stochastic gradient descent with per-weight step sizes.
 
@@ -94,23 +80,22 @@ def train(texts: list[bytes], labels: np.ndarray, seed: int = 0) -> Network:
     """
     rng = np.random.default_rng(seed)
     net = Network(rng.normal(0, 0.1, (WINDOW, 256, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32),
-                  np.append(rng.normal(0, 0.3, FILTERS), 0.0), 0.0)
+                  rng.normal(0, 0.3, FILTERS), 0.0)
     if not texts:
         net.weights[:] = 0
         return net
     data = [np.frombuffer(t, np.uint8) for t in texts]
-    repeats = [repetition(d) for d in data]
-    squares = [np.full_like(net.filters, 1e-6), np.full(FILTERS, 1e-6), np.full(FILTERS + 1, 1e-6), 1e-6]
+    squares = [np.full_like(net.filters, 1e-6), np.full(FILTERS, 1e-6), np.full(FILTERS, 1e-6), 1e-6]
     for _ in range(EPOCHS):
         for batch in np.array_split(rng.permutation(len(data)), -(-len(data) // BATCH)):
-            slopes = [np.zeros_like(net.filters), np.zeros(FILTERS), np.zeros(FILTERS + 1), 0.0]
+            slopes = [np.zeros_like(net.filters), np.zeros(FILTERS), np.zeros(FILTERS), 0.0]
             for i in batch:
                 top, windows = net.pooled(data[i])
-                z = np.append(np.maximum(top, 0).mean(axis=0), repeats[i])
+                z = np.maximum(top, 0).mean(axis=0)
                 error = float(sigmoid(z @ net.weights + net.offset)) - labels[i]
                 slopes[2] += error * z
                 slopes[3] += error
-                back = np.where(top > 0, error * net.weights[:-1] / len(top), 0)
+                back = np.where(top > 0, error * net.weights / len(top), 0)
                 slopes[1] += back.sum(axis=0)
                 for k in range(WINDOW):
                     at = windows * STRIDE + k
@@ -127,17 +112,21 @@ def train(texts: list[bytes], labels: np.ndarray, seed: int = 0) -> Network:
 
 
 def training_rows(docs: DataFrame, labels: DataFrame) -> tuple[list[bytes], np.ndarray]:
-    """A bounded sample of labelled texts, chosen by a hash of their id, with their quality."""
-    chosen = (labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
-              .orderBy(F.xxhash64("doc_id"), "quality").limit(TRAINED_TEXTS))
-    rows, size, texts, marks = docs.join(F.broadcast(chosen), "doc_id").select("text", "quality"), 0, [], []
-    for row in rows.toLocalIterator():
-        text = (row.text or "").encode("utf-8", "surrogatepass")
-        if size + len(text) <= TRAINED_BYTES:
-            size += len(text)
-            texts.append(text)
-            marks.append(row.quality)
-    return texts, np.array(marks, float)
+    """A bounded sample of labelled texts, chosen by a hash of their id, with their quality.
+
+    One job writes the sample; what fits into ``TRAINED_BYTES`` is then read from there.
+    """
+    chosen = (labels.where("doc_id is not null and quality is not null")
+              .select("doc_id", F.xxhash64("doc_id").alias("place"), "quality").orderBy("place", "quality").limit(TRAINED_TEXTS))
+    text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
+    sample = stage(docs.join(F.broadcast(chosen), "doc_id").select("place", text, "quality"), "training-sample")
+    size, places = 0, []
+    for row in sample.groupBy("place").agg(F.sum(F.octet_length("text")).alias("size")).orderBy("place").collect():
+        if size + row.size <= TRAINED_BYTES:
+            size += row.size
+            places.append(row.place)
+    rows = sorted(map(tuple, sample.where(F.col("place").isin(places)).collect()))
+    return [bytes(text) for _, text, _ in rows], np.array([quality for *_, quality in rows], float)
 
 
 def quality_score(text: Column, net: Network) -> Column:

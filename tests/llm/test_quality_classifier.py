@@ -23,7 +23,7 @@ def test_chunks_cover_the_whole_text(monkeypatch):
     assert net.score(b"anything") == 0.5
     net.filters[:] = 0
     net.filters[:, ord("#")] = 1.0
-    net.weights[:-1] = 1.0
+    net.weights[:] = 1.0
     plain = net.score(b"a" * 5000)
     for at in (0, 1700, 4095, 4999):  # wherever it stands, one byte is noticed
         assert net.score(b"a" * at + b"#" + b"a" * (4999 - at)) > plain
@@ -38,3 +38,14 @@ def test_odd_rows(spark):
     found = docs.select("doc_id", qc.quality_score(F.col("text"), net).alias("s"), qc.held_out(F.col("doc_id")).alias("h")).collect()
     assert found[0].s == found[1].s and all(0 <= r.s <= 1 for r in found) and found[2].h is False
     assert docs.limit(0).select(qc.quality_score(F.col("text"), net)).count() == 0
+
+
+def test_the_training_sample_is_bounded(spark, monkeypatch):
+    monkeypatch.setattr(qc, "TRAINED_TEXTS", 20)
+    monkeypatch.setattr(qc, "TRAINED_BYTES", 100)
+    docs = spark.createDataFrame([(i, None if i == 3 else "x" * (1 + i % 3 * 100)) for i in range(60)], "doc_id long, text string").repartition(7)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)] + [(None, 1), (5, None)], "doc_id long, quality int")
+    texts, marks = qc.training_rows(docs, labels)
+    assert 0 < len(texts) == len(marks) < 20 and max(map(len, texts)) == 1
+    assert (texts, list(marks)) == (lambda t, m: (t, list(m)))(*qc.training_rows(docs.repartition(3), labels))
+    assert qc.training_rows(docs.limit(0), labels)[0] == []
