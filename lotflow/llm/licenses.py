@@ -10,7 +10,7 @@ of full texts, and tags for machines.  Other licences are ordered rules over sev
 sentences; other text may lie between them.  Rules are tried in order, and a rule
 that matches uses up its sentences, so the longer of two related licences wins.
 
-Null and empty texts state no licence.
+Null and empty texts state no licence.  Repeated rows are each searched, alike.
 """
 
 from __future__ import annotations
@@ -113,7 +113,7 @@ NAMES = {
     "Zlib": "zlib",
     "Unlicense": "unlicense",
     "BSL-1.0": "(?:bsl|boost software license)(?: version| v)? ?1[.]0",
-    "CC0-1.0": "(?:creative commons )?(?:cc0|zero)(?: v?1[.]0)?(?: universal)?(?: public domain dedication)?",
+    "CC0-1.0": "(?:(?:creative commons )?cc0|creative commons zero)(?: v?1[.]0)?(?: universal)?(?: public domain dedication)?",
 }
 _CC = {"by": "attribution", "nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(?:ative)?s?(?: works)?"}
 _CC_TEXTS = []
@@ -144,11 +144,19 @@ for _short, _kind, _versions in (("GPL", "general", ("1.0", "2.0", "3.0")), ("AG
                 rf"(?:the )?{_full}(?: as published by the free software foundation[|\s]+(?:either )?version {_number}"
                 rf"(?: of the license)?{_end}| version {_number}{_end} as published by the free software foundation)")))
 
-#: What comes before a licence's name in a notice.
-_NOTICE = (rf"(?:(?:(?:this|the|all) (?:{_WORD} ){{1,4}}?(?:is|are) )?(?:(?:dual|made|also|hereby) )?"
-           r"(?:licensed|released|distributed|published|available|provided) under (?:(?:the )?terms of )?(?:the |an? )?"
-           rf"|(?:{_WORD} ){{1,6}}?licenses this (?:file|work|software) to you under (?:the )?"
+#: What comes before a licence's name in a notice, anywhere in a sentence unless it is denied.
+_NOTICE = (r"(?<![^\s|])(?<!(?:\bnot|n t|\bnever|\bno longer|\bcannot)(?: be| been| yet| also)? )"
+           r"(?:(?:licensed|released|distributed|published|available|provided) under (?:(?:the )?terms of )?"
+           r"(?:(?:either|both|any|one)(?: of)? )?(?:the |an? )?"
+           r"|licenses this (?:file|work|software) to you under (?:the )?"
            r"|spdx license identifier[|\s]+)")
+#: A line or heading of its own: "License: MIT".
+_HEADING = r"(?:(?:project|software|code) )?licenses?[|\s]{1,3}(?:the )?"
+#: A notice may go on with further licences: "under the MIT License or the Apache License, and texts under CC BY 4.0".
+_FURTHER = r"\G (?:(?:and|or|and or) )?(?:(?:(?!not |never )[a-z]+ ){0,3}?under )?(?:the )?"
+#: "License", a number or "later" ends a name for certain; after other names only some words may follow.
+_NAME_END = (r"(?![^\s|])(?! (?:style|like|compatible)\b)(?:(?![^|\n])|(?<=license|licenses|later|newer|version|[0-9])"
+             r"|(?= (?:see|and|or|with|at your|unless|except|the license|https?|apache|mit|bsd|gpl|gnu|mpl|cc)\b))")
 
 #: Texts without any of these state no known licence.
 _HINTS = ["licen", "permission", "redistribution", "commons"]
@@ -174,9 +182,8 @@ def _patterns() -> tuple[str, list[tuple[str, str]]]:
     named = [(name, f"{words}(?: public)?(?: licenses?){{0,2}}") for name, words in NAMES.items()]
     start, end = r"(?<![^|\n])(?:(?:[0-9]{1,2}|[a-z]) )?", r"(?:(?![^|\n])|(?= (?:see|and|or|with|the license|https?)\b))"
     any_long, any_short, any_name = ("|".join(pattern for _, pattern in group) for group in (long, short, named))
-    # A notice may go on with further licences: "under the MIT License or the Apache License, Version 2.0".
-    notice = rf"(?:{start}{_NOTICE}|\G (?:and|or) (?:under )?(?:the )?)(?:{any_name})"
-    every = rf"(?:(?<![^\s|])(?:{any_long})|{start}(?:{any_short})|{notice}){end}"
+    notice = rf"(?:{_NOTICE}|{start}{_HEADING}|{_FURTHER})(?:{any_name}){_NAME_END}"
+    every = rf"(?:(?<![^\s|])(?:{any_long})|{start}(?:{any_short})){end}|{notice}"
     return every.replace(" ", _GAP), [
         (name, rf"(?<![^\s|])(?:{p})\z".replace(" ", _GAP)) for name, p in long + short + named]
 

@@ -105,3 +105,26 @@ def test_common_licences_and_their_versions(spark):
         ("This project is licensed under the [MIT License](LICENSE).", ["MIT"]),
         ("This is not licensed under the MIT License.", []),
     ])
+
+
+def test_notices_within_sentences_lists_and_headings(spark):
+    check(spark, [
+        ("Licensed under either of Apache License, Version 2.0 / MIT license at your option.", ["Apache-2.0", "MIT"]),
+        ("Licensed under either of\n\n * Apache License, Version 2.0\n * MIT license\n\nat your option.", ["Apache-2.0", "MIT"]),
+        ("License: Apache-2.0", ["Apache-2.0"]),
+        ("# Example\n\n## License\n\nMIT License\n", ["MIT"]),
+        ("Unless noted, content is licensed under CC BY 4.0 and code under the MIT License.", ["CC-BY-4.0", "MIT"]),
+        ("As of May this tool is released under the GPL v3 or later, as before.", ["GPL-3.0-or-later"]),
+        ("It was never released under the MIT License.", []), ("It isn't available under the MIT License.", []),
+        ("It must not be distributed under the MIT License.", []), ("Licensed under an MIT-style license.", []),
+        ("A study published under MIT supervision. Work provided under zero conditions.", []),
+        ("Licensed under the MIT License and not under the GPL v3.", ["MIT"]),
+        ("You need a license. MIT is a university.", []),
+    ])
+
+
+def test_long_texts_and_empty_tables(spark):
+    text = "plain words about a licence of some kind. " * 20_000
+    check(spark, [(f"{text}Released under the MIT License. {text}", ["MIT"])])
+    docs = spark.createDataFrame([], "text string")
+    assert docs.select(licenses.licences(docs["text"])).count() == 0
