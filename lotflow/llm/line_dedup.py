@@ -19,7 +19,8 @@ In a list of lines with the same rare word, each line first meets its few
 predecessors and the list's earliest line, which settles copies of one passage,
 however many there are.  Only lines still unsettled then meet the whole list.
 
-Spark's own functions do all of the work.  A null text stays null; a document that loses all its lines keeps an empty text.
+Spark's own functions do all of the work, and it picks each join by the size of what is
+joined.  A null text stays null; a document that loses all its lines keeps an empty text.
 """
 
 from __future__ import annotations
@@ -44,17 +45,10 @@ _DENSE = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\
 RARITY_BUCKETS = 1 << 18
 #: Predecessors that each line of a list meets at once.
 PREDECESSORS = 4
-#: Tables of up to this many rows (of some 50 bytes) are sent to every task; larger ones are shuffled.
-SENT_ROWS = 1_000_000
 
 _BLANKS = "\t\r\x0b\x0c"
 
 
-def _sized(rows: DataFrame) -> DataFrame:
-    """Staged rows, to be broadcast if they are few."""
-    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
-
-
 def _split(text: Column) -> Column:
     """The lower-cased words of a text, some of them empty."""
     # Replacing characters is slow, and few texts have anything to replace.
@@ -93,7 +87,7 @@ def _repeats(docs: DataFrame) -> DataFrame:
     """Places of lines whose very text occurs earlier."""
     marks = _lines(docs).select("first", F.xxhash64("line").alias("h"), F.hash("line").alias("g"))
     several = marks.groupBy("h", "g").agg(F.min("first").alias("least"), F.count("*").alias("n")).where("n > 1")
-    return marks.join(_sized(stage(several.drop("n"), "repeated-lines")), ["h", "g"]).where("first > least").select("first")
+    return marks.join(stage(several.drop("n"), "repeated-lines"), ["h", "g"]).where("first > least").select("first")
 
 
 def _rarity(docs: DataFrame) -> bytes:
@@ -140,7 +134,7 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     pairs = stage(pairs.distinct(), "line-pairs")
     places = pairs.select("first").union(pairs.select("earlier")).distinct()
     wanted = _by_document(places)
-    lines = docs.join(_sized(wanted), "at").select("rank", "at", "gone", F.posexplode(F.split("text", "\n")).alias("no", "line"))
+    lines = docs.join(wanted, "at").select("rank", "at", "gone", F.posexplode(F.split("text", "\n")).alias("no", "line"))
     words = stage(lines.where(F.array_contains("gone", F.col("no"))).select(
         F.struct("rank", "at", "no").alias("first"), _words(F.col("line")).alias("words")), "line-words")
     both = pairs.join(words, "first").join(words.toDF("earlier", "others"), "earlier")
@@ -152,7 +146,7 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
     """``at`` and ``gone``, the numbers of the lines that repeat earlier ones, of numbered rows."""
     docs = _ranked(rows)
     exact = _by_document(_repeats(docs))
-    rest = docs.join(_sized(exact), "at", "left").select(
+    rest = docs.join(exact, "at", "left").select(
         "rank", "at", "gone", F.posexplode(F.split("text", "\n")).alias("no", "line"))
     rest = rest.where(F.col("gone").isNull() | ~F.array_contains("gone", F.col("no"))).select(
         F.struct("rank", "at", "no").alias("first"), _words(F.col("line")).alias("words"))
@@ -170,7 +164,7 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
     lists = stage(lists.where(F.col("long") | (F.size("met") > 0)), "word-lists")
     near = stage(_verified(lists.select("entry.first", F.explode("met").alias("earlier")), docs), "near-lines")
     unsettled = lists.where(F.col("nth") > PREDECESSORS + 1).select("word", "entry", "entry.first").join(
-        _sized(near), "first", "left_anti")
+        near, "first", "left_anti")
     others = lists.where("long").select("word", F.col("entry").alias("other"))
     far = unsettled.join(others, "word").where(
         (F.col("other.first") < F.col("first")) & _may_match(F.col("entry"), F.col("other")))
@@ -188,7 +182,7 @@ def drop_repeated_lines(docs: DataFrame, removed: str | None = None) -> DataFram
     gone = repeated_lines(stored).select(F.col("at").alias("_at"), F.col("gone").alias("_gone"))
     lines = F.split("_row.text", "\n")
     kept = F.filter(lines, lambda line, no: ~F.array_contains("_gone", no) | _is_short(line))
-    rows = (stored.toDF("_row", "_at").join(_sized(gone), "_at", "left")
+    rows = (stored.toDF("_row", "_at").join(gone, "_at", "left")
             .withColumn("_kept", F.when(F.col("_gone").isNull(), lines).otherwise(kept)))
     text = F.array_join("_kept", "\n").alias("text")
     found = [text if c == "text" else F.col("_row")[c].alias(c) for c in names]

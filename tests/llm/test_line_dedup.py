@@ -26,9 +26,17 @@ def brute(rows):
     return [kept[i] for i in range(len(rows))]
 
 
-@pytest.mark.parametrize("sent_rows", [0, 1_000_000])
-def test_same_lines_go_as_when_every_pair_is_compared(spark, monkeypatch, sent_rows):
-    monkeypatch.setattr(line_dedup, "SENT_ROWS", sent_rows)
+@pytest.fixture(params=["-1", "10m"])
+def joins(spark, request):
+    """Joins that shuffle both sides, and joins that send the small side to every task."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_same_lines_go_as_when_every_pair_is_compared(spark, joins):
     rng = random.Random(5)
     vocabulary = [f"w{i}" for i in range(60)]
     base = [rng.choices(vocabulary, k=rng.randint(3, 30)) for _ in range(25)]
