@@ -24,6 +24,8 @@ from lotflow.llm.tokenizing import encoder, text_groups, tokenizer_file
 from lotflow.session import new_work_dir
 
 END_ID = 0
+#: Ids decoded at a time, which bounds a worker's memory.
+DECODED_TOGETHER = 1_000_000
 _FILE = "shard int, doc_id bigint, start_in_shard bigint, n_tokens bigint, words binary, blocks array<int>, escapes binary"
 
 
@@ -72,11 +74,16 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """
     rows = spark.read.schema(_FILE).parquet(path)
 
-    def decode(words: pa.Array, escapes: pa.Array) -> pa.Array:
-        found = []
-        for packed, escaped in zip(words, escapes):
-            ids = simple8b.decode(np.frombuffer(packed.as_py(), "<u8"), np.frombuffer(escaped.as_py() or b"", "<u8"))
-            found.append(ids.astype("<u4").tobytes())
+    def decode(words: pa.Array, escapes: pa.Array, counts: pa.Array) -> pa.Array:
+        counts, packed, found = counts.to_numpy(zero_copy_only=False), words.to_pylist(), []
+        if escapes.null_count < len(escapes):  # escaped ids are numbered within a document's own list
+            for held, escaped in zip(packed, escapes.to_pylist()):
+                ids = simple8b.decode(np.frombuffer(held, "<u8"), np.frombuffer(escaped or b"", "<u8"))
+                found.append(ids.astype("<u4").tobytes())
+            return pa.array(found, pa.binary())
+        for part in np.split(np.arange(len(counts)), np.flatnonzero(np.diff(np.cumsum(counts) // DECODED_TOGETHER)) + 1):
+            ids = simple8b.decode(np.frombuffer(b"".join([packed[i] for i in part]), "<u8"))
+            found += _cut(ids.astype("<u4").tobytes(), counts[part], 4)
         return pa.array(found, pa.binary())
 
     # One row per file part, so the running total is over a small table.
@@ -84,7 +91,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     before = totals.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before"))
     return rows.join(F.broadcast(before), "shard").select(
         "doc_id", (F.col("before") + F.col("start_in_shard")).alias("start"), "n_tokens",
-        F.arrow_udf(decode, "binary")("words", "escapes").alias("ids"))
+        F.arrow_udf(decode, "binary")("words", "escapes", "n_tokens").alias("ids"))
 
 
 def document_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,16 +11,21 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-#: White space as Unicode defines it, which is what the tokenizers split on.
-_SPACE = "\t-\r " + "".join(map(chr, (0x85, 0xA0, 0x1680, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0x2000))) + "-" + chr(0x200A)
-_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: White space as Unicode defines it, which is what the tokenizers split on, without the blank and the line end.
+_RARE = "\t\x0b-\r" + "".join(map(chr, (0x85, 0xA0, 0x1680, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000, 0x2000))) + "-" + chr(0x200A)
+_WORD = re.compile(f"[ \n{_RARE}]*[^ \n{_RARE}]+|[ \n{_RARE}]+")
+#: Texts in which some words do not begin at a single blank or line end.
+_UNEVEN = f"[ \n]{{2}}|[{_RARE}]"
+#: Marks where words begin; no UTF-8 text holds this byte.
+_CUT = b"\xff"
 
 #: Characters encoded at a time, and words remembered, which bound a worker's memory.
 BATCH_CHARS = 2_000_000
@@ -102,20 +107,35 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many belong to each text."""
-        words = [_WORD.findall(t) for t in texts]
-        flat = list(chain.from_iterable(words))
+        words, per_text = _words(texts)
         if len(self.codes) > self.most_words:
             self._forget()
-        if new := set(flat).difference(self.codes):
-            self._learn(list(new))
-        codes = np.fromiter(map(self.codes.__getitem__, flat), np.int64, len(flat))
+        found = words.dictionary_encode()
+        different = found.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        if new := [w for w in different if w not in self.codes]:
+            self._learn(new)
+        codes = np.fromiter(map(self.codes.__getitem__, different), np.int64, len(different))[found.indices.to_numpy()]
         n = self.counts[codes]
         ends = np.cumsum(n)
-        ids = self.pool[np.repeat(self.starts[codes] - ends + n, n) + np.arange(ends[-1] if len(n) else 0)]
-        ends = np.concatenate([[0], ends])[np.cumsum([0, *map(len, words)])]
+        ids = self.pool[runs(self.starts[codes], n)]
+        ends = np.concatenate([[0], ends])[np.cumsum([0, *per_text])]
         return ids, np.diff(ends)
 
 
+def _words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, each with the white space before it, and how many each text has."""
+    whole = pa.array(texts, pa.string())
+    uneven = pc.match_substring_regex(whole, _UNEVEN)
+    marked = whole.cast(pa.binary())
+    for blank in (b" ", b"\n"):
+        marked = pc.replace_substring(marked, blank, _CUT + blank)
+    if pc.any(uneven).as_py():
+        apart = [_CUT.join(map(str.encode, _WORD.findall(texts[i]))) for i in np.flatnonzero(uneven)]
+        marked = pc.replace_with_mask(marked, uneven, pa.array(apart, pa.binary()))
+    lists = pc.split_pattern(marked, _CUT)
+    return lists.flatten(), pc.list_value_length(lists).to_numpy()
+
+
 def _room(array: np.ndarray, size: int) -> np.ndarray:
     """The array, with at least ``size`` places."""
     if size <= len(array):
