@@ -138,6 +138,6 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and places of the secrets in every document, from a ledger of its own."""
     found = find_secrets(spark.read.parquet(f"{sf_dir}/documents.parquet"), new_work_dir(spark, "secrets"))
     base = F.filter("findings", lambda f: f["place"] < 3)
-    counts = [F.size(F.filter("findings", lambda f, i=i: f["place"] == i)).cast("long").alias(f"n_{RULES[i].name}")
-              for i in range(3)]
+    counts = [F.size(F.filter("findings", lambda f: f["kind"] == rule.name)).cast("long").alias(f"n_{rule.name}")
+              for rule in RULES[:3]]
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("findings")).alias("spans"))

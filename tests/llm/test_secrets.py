@@ -45,6 +45,15 @@ def test_places_match_a_plain_search_in_every_row(spark, docs, tmp_path):
     assert kinds[8] == ["private_key", "github"] and kinds[4] == kinds[5] == kinds[6] == []
 
 
+def test_each_kind_is_counted_wherever_it_stands(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = secrets.document_secrets(spark, str(tmp_path)).collect()
+    assert len(rows) == len(TEXTS) + 2
+    for row in rows:
+        kinds = [f[3] for f in searched(TEXTS[row.doc_id or 0])]
+        assert [row.n_assign, row.n_access, row.n_hex] == [kinds.count(kind) for kind in PATTERNS]
+
+
 def test_only_new_texts_and_new_rule_versions_are_scanned(spark, docs, tmp_path, monkeypatch):
     ledger = f"{tmp_path}/ledger"
     one, two = Rule("token", r"token=\w+"), Rule("word", "nothing")
