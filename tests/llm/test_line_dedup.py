@@ -57,6 +57,21 @@ def test_same_lines_go_as_when_every_pair_is_compared(spark, joins):
     assert [r.text for r in sorted(found.collect(), key=lambda r: r["at"])] == brute(rows)
 
 
+@pytest.mark.parametrize("rare, at_once", [(0, 100), (12, 1), (1000, 2)])
+def test_lines_meet_by_pairs_of_common_words_in_any_number_of_turns(spark, monkeypatch, rare, at_once):
+    monkeypatch.setattr(line_dedup, "RARE", rare)
+    monkeypatch.setattr(line_dedup, "ENTRIES_AT_ONCE", at_once)
+    rng = random.Random(rare)
+    base = [rng.sample(range(50), rng.randint(5, 40)) for _ in range(12)]
+    rows = []
+    for i in range(150):
+        words = rng.choice(base)
+        changed = rng.sample(range(len(words)), min(len(words), rng.randint(0, 5)))
+        rows.append((i, " ".join(f"w{rng.randrange(60) if at in changed else word}" for at, word in enumerate(words))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert [r.text for r in sorted(line_dedup.drop_repeated_lines(docs).collect())] == brute(rows)
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert line_dedup.drop_repeated_lines(docs, removed="n").columns == ["doc_id", "text", "n"]
