@@ -72,6 +72,21 @@ def test_lines_meet_by_pairs_of_common_words_in_any_number_of_turns(spark, monke
     assert [r.text for r in sorted(line_dedup.drop_repeated_lines(docs).collect())] == brute(rows)
 
 
+def test_copies_of_one_passage_are_compared_once(spark, monkeypatch):
+    compared, verified = [], line_dedup._verified
+
+    def counting(pairs, docs):
+        compared.append(pairs.distinct().count())
+        return verified(pairs, docs)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    passage = " ".join(f"word{i}" for i in range(40))
+    docs = spark.createDataFrame([(i, f"{passage} copy{i}") for i in range(200)], "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert found == {i: "" if i else f"{passage} copy0" for i in range(200)}
+    assert sum(compared) == 199
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert line_dedup.drop_repeated_lines(docs, removed="n").columns == ["doc_id", "text", "n"]
