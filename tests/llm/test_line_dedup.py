@@ -113,3 +113,9 @@ def test_lines_stay_right_when_the_number_of_cores_changes(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
     assert texts == {i: text if i == 0 else text.split("\n")[0] for i, text in rows}
+
+
+def test_removed_lines_are_not_sent_whole_to_every_task(spark):
+    docs = spark.createDataFrame([(i, "the very same line in many documents") for i in range(3)], "doc_id long, text string")
+    plan = line_dedup.drop_repeated_lines(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
