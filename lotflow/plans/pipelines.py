@@ -79,6 +79,16 @@ def published_in_range(auctions: DataFrame, staged: DataFrame) -> DataFrame:
     return auctions.filter(end.between(local_timestamp(lo), local_timestamp(hi)) | end.isNull())
 
 
+def _holder(wh: Warehouse, table: str, segment: str, strict: bool) -> Callable[[DataFrame, str], DataFrame]:
+    """How a run keeps its parsed rows: staged, unless its last table write is committed.
+
+    Then every step is done and none reads them, so they are not computed again.
+    """
+    if wh.table(table).committed(segment) is None or strict:
+        return wh.stage
+    return lambda rows, label: rows
+
+
 def _keep(wh: Warehouse, name: str, rows: DataFrame, keys: list[str], segment: str) -> None:
     """Add the rows that a table for review does not list yet; no job removes any."""
     table = wh.table(name)
@@ -145,7 +155,8 @@ def auctions_job(wh: Warehouse, pages: DataFrame, run_ts: dt.datetime,
     meta, rejected, tag = _page_checks(wh, pages, "auctions", run_ts)
     counts = {"rejected_days": rejected}
 
-    landing = wh.stage(A.landing_rows(pages, meta), f"{tag}-auction-landing")
+    hold = _holder(wh, "auctions", f"{tag}-auction-listings", strict)
+    landing = hold(A.landing_rows(pages, meta), f"{tag}-auction-landing")
     _cast_checks(wh, auction_cast_rejects(landing), f"{tag}-auction-casts", strict)
     landing_table = wh.landing("auctions", landing.select("page_id", "pos", *AUCTION_COLUMNS).schema)
     counts["landing_auctions"] = landing_table.replace(
@@ -157,7 +168,7 @@ def auctions_job(wh: Warehouse, pages: DataFrame, run_ts: dt.datetime,
                                        landing), stop)
     counts["auction_archive"] = archive.count()
 
-    staged = wh.stage(A.stage_landing(landing, run_ts), f"{tag}-auction-staged")
+    staged = hold(A.stage_landing(landing, run_ts), f"{tag}-auction-staged")
     counts |= publish_listings(wh, staged, run_ts, tag, stop)
     wh.release_stages()
     return counts
@@ -168,7 +179,8 @@ def vin_stats_job(wh: Warehouse, pages: DataFrame, dealers: DataFrame, run_ts: d
     """Stored VIN statistics of every dealer-day to the archive, landing and views."""
     meta, rejected, tag = _page_checks(wh, pages, "vin_stats", run_ts, dealers)
     counts = {"rejected_days": rejected}
-    scanned = wh.stage(V.scan_with_batch(pages, dealers, meta), f"{tag}-vin-stats-scan")
+    hold = _holder(wh, "daily_views", f"{tag}-vin-stats-views", strict)
+    scanned = hold(V.scan_with_batch(pages, dealers, meta), f"{tag}-vin-stats-scan")
     _cast_checks(wh, vin_stats_cast_rejects(scanned), f"{tag}-vin-stats-casts", strict)
 
     archive = wh.table("vin_stats_archive")
@@ -200,7 +212,8 @@ def vehicle_report_job(wh: Warehouse, pages: DataFrame, dealers: DataFrame, run_
     """Paged vehicle reports of every dealer-day to the archive, landing and four tables."""
     meta, rejected, tag = _page_checks(wh, pages, "vehicle_report", run_ts, dealers)
     counts = {"rejected_days": rejected}
-    flat = wh.stage(R.flattened_with_batch(pages, dealers, meta), f"{tag}-report-flat")
+    hold = _holder(wh, "daily_views", f"{tag}-report-views", strict)
+    flat = hold(R.flattened_with_batch(pages, dealers, meta), f"{tag}-report-flat")
 
     archive = wh.table("report_archive")
 
@@ -212,7 +225,7 @@ def vehicle_report_job(wh: Warehouse, pages: DataFrame, dealers: DataFrame, run_
     _append(archive, "report_archive", f"{tag}-report-archive", new_archive_rows, stop)
     counts["report_archive"] = archive.count()
 
-    landing = wh.stage(R.landing_rows(flat, run_ts), f"{tag}-report-landing")
+    landing = hold(R.landing_rows(flat, run_ts), f"{tag}-report-landing")
     _cast_checks(wh, report_cast_rejects(landing), f"{tag}-report-casts", strict)
     landing_table = wh.landing("views_cars_com", landing.select(*R.LANDING_COLUMNS).schema)
     counts["landing_views_cars_com"] = landing_table.replace(

@@ -55,6 +55,20 @@ def test_vin_stats_and_report_jobs_rerun_adds_nothing(spark, sf_small, pages):
     assert all(again[t] == 0 for t in ["car_make", "car_model", "vehicles", "daily_views"])
 
 
+@pytest.mark.parametrize("job", ["auctions", "vin_stats", "vehicle_report"])
+def test_finished_run_does_not_parse_its_pages_into_rows_again(spark, sf_small, pages, job, monkeypatch):
+    others = [] if job == "auctions" else [jobs.table(spark, sf_small, "dealers")]
+    wh, staged, stage = jobs.open_warehouse(spark, sf_small), [], jobs.Warehouse.stage
+    monkeypatch.setattr(jobs.Warehouse, "stage", lambda self, df, label: staged.append(label) or stage(self, df, label))
+    first = getattr(PL, f"{job}_job")(wh, pages, *others, jobs.RUN_TS)
+    assert len(staged) > 2
+    staged.clear()
+    again = getattr(PL, f"{job}_job")(wh, pages, *others, jobs.RUN_TS)
+    assert staged == [f"{job}-pages", f"{job}-rejected"]
+    loaded = {"car_make", "car_model", "vehicles", "odometer", "auctions", "daily_views"}
+    assert again == {name: 0 if name in loaded else rows for name, rows in first.items()}
+
+
 @pytest.mark.parametrize("stop_after", [0, 4, 5])
 def test_stopped_auctions_job_finishes_with_same_rows(spark, sf_small, pages, stop_after):
     whole = jobs.open_warehouse(spark, sf_small)
