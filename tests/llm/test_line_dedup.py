@@ -87,6 +87,22 @@ def test_copies_of_one_passage_are_compared_once(spark, monkeypatch):
     assert sum(compared) == 199
 
 
+def test_long_lines_that_only_share_their_longest_words_are_not_compared(spark, monkeypatch):
+    compared, verified = [], line_dedup._verified
+
+    def counting(pairs, docs):
+        compared.append(pairs.distinct().count())
+        return verified(pairs, docs)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    rng = random.Random(3)
+    shared = "extraordinarily incomprehensible "
+    rows = [(i, shared + " ".join(f"{rng.randrange(10 ** rng.choice([6, 10]))}" for _ in range(150))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert sorted(map(tuple, line_dedup.drop_repeated_lines(docs).collect())) == rows
+    assert sum(compared) == 0
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert line_dedup.drop_repeated_lines(docs, removed="n").columns == ["doc_id", "text", "n"]
