@@ -103,6 +103,22 @@ def test_long_lines_that_only_share_their_longest_words_are_not_compared(spark,
     assert sum(compared) == 0
 
 
+def test_unlike_copies_that_share_many_lists_are_paired_once(spark, monkeypatch):
+    paired, verified = [], line_dedup._verified
+
+    def counting(pairs, docs):
+        paired.append((pairs.count(), pairs.distinct().count()))
+        return verified(pairs, docs)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    rng = random.Random(8)
+    rows = [(i, " ".join(f"word{at}" for at in sorted(rng.sample(range(40), 35)))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert [r.text for r in sorted(line_dedup.drop_repeated_lines(docs).collect())] == brute(rows)
+    rows_made, pairs = paired[-1]
+    assert rows_made == pairs > 0
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert line_dedup.drop_repeated_lines(docs, removed="n").columns == ["doc_id", "text", "n"]
